@@ -17,6 +17,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickvault.operators.joins import checked_join
+
 RECORD_ID = ("topic", "partition", "offset")
 
 #: Largest repeated-key set broadcast to every task (three small columns each).
@@ -48,6 +50,21 @@ def distinct_records(
     return single.unionByName(once)
 
 
+def repeated_rows(
+    records: DataFrame,
+    keys: Sequence[str] = RECORD_ID,
+    broadcast_limit: int = BROADCAST_KEY_LIMIT,
+) -> DataFrame:
+    """The rows of ``records`` whose key is held by more than one row.
+
+    Keys are counted on the key columns alone; the repeated-key set is
+    broadcast when its counted size allows, else joined with a shuffle.
+    """
+    keys = list(keys)
+    repeated = records.groupBy(*keys).count().where(F.col("count") > 1).select(*keys)
+    return checked_join(records, repeated, keys, "left_semi", broadcast_limit)
+
+
 def distinct_record_stream(
     records: DataFrame,
     keys: Sequence[str] = RECORD_ID,
