@@ -48,12 +48,15 @@ def ingest_stamp(
     )
 
 
-def payload_parse(df: DataFrame, text_col: str = "raw_json") -> DataFrame:
+def payload_parse(
+    df: DataFrame, text_col: str = "raw_json", extra_fields: tuple[str, ...] = ()
+) -> DataFrame:
     """Parse the message text once and add the corrupt flag and payload fields.
 
     Adds ``is_corrupt`` (never null) and ``p_<field>`` for the text fields of the
     trade-and-ticker payload plus ``p_sequence`` (64-bit integer or null).  On
-    corrupt rows every payload field is null.
+    corrupt rows every payload field is null.  ``extra_fields`` adds more
+    top-level keys as ``p_<name>`` text.
     """
     text = F.col(text_col)
     staged = df.withColumn("_wrapped", parse_wrapped(text))
@@ -61,7 +64,7 @@ def payload_parse(df: DataFrame, text_col: str = "raw_json") -> DataFrame:
     good = ~F.col("is_corrupt")
     fields = {
         f"{_P}{name}": F.when(good, text_field(F.col("_wrapped"), name))
-        for name in PAYLOAD_TEXT_FIELDS
+        for name in (*PAYLOAD_TEXT_FIELDS, *extra_fields)
     }
     fields[f"{_P}sequence"] = F.when(
         good, whole_number(text_field(F.col("_wrapped"), "sequence"))

@@ -2,8 +2,9 @@
 
 Jobs never pick a machine-local folder on their own: streaming checkpoints,
 landed tables of end-to-end runs and lineage cuts all go below the shared folder
-named by ``spark.checkpoint.dir``.  Callers that run without one (unit tests,
-a laptop) set it before calling a job.
+named by ``spark.checkpoint.dir``.  A session without one falls back to its
+warehouse folder (``spark.sql.warehouse.dir``), the storage the cluster already
+uses for tables.  Tests set ``spark.checkpoint.dir`` to a scratch folder.
 """
 
 from __future__ import annotations
@@ -31,9 +32,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: point it at a folder every executor can reach"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set: point it at a folder every executor can reach"
+            )
+        root = f"{warehouse.rstrip('/')}/_tickvault"
     return str(root).rstrip("/")
 
 
