@@ -6,6 +6,7 @@ sharing no code with the Spark jobs.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import math
 import re
@@ -103,3 +104,55 @@ def decode_frame(payload):
     frame_type = obj.get("type") if isinstance(obj.get("type"), str) else None
     product = obj.get("product_id") if isinstance(obj.get("product_id"), str) else None
     return True, frame_type, product, trades
+
+
+_ISO = re.compile(
+    r"(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2})(?:\.(\d{1,9}))?(Z|[+-]\d{2}:\d{2})"
+)
+
+
+def event_time(text):
+    """UTC datetime of ISO text with a zone; fraction cut to microseconds; else None."""
+    if text is None:
+        return None
+    m = _ISO.fullmatch(text)
+    if not m:
+        return None
+    base, fraction, zone = m.groups()
+    fraction = (fraction or "").ljust(6, "0")[:6]
+    zone = "+00:00" if zone == "Z" else zone
+    try:
+        parsed = dt.datetime.fromisoformat(f"{base}.{fraction}{zone}")
+    except ValueError:
+        return None
+    return parsed.astimezone(dt.timezone.utc)
+
+
+def landed_records(tables_dir: str) -> list[dict]:
+    """One dict per raw record (repeats merged) with route and promoted fields."""
+    seen = {}
+    for row in table_rows(tables_dir, "raw_messages"):
+        seen.setdefault((row["topic"], row["partition"], row["offset"]), row)
+    out = []
+    for row in seen.values():
+        obj = json_object(decode(row["value"]))
+        fields = obj or {}
+        time_text = as_text(fields.get("time"))
+        if time_text is None:
+            time_text = as_text(fields.get("ts_event"))
+        out.append(
+            {
+                "route": "dlq" if obj is None else "good",
+                "symbol": as_text(fields.get("product_id")),
+                "event_type": as_text(fields.get("type")),
+                "size": as_text(fields.get("size")),
+                "event_time": event_time(time_text) if obj is not None else None,
+                "kafka_timestamp": row["timestamp"],
+                "partition": row["partition"],
+                "offset": row["offset"],
+                "fields": fields,
+                "key": row["key"],
+                "value": row["value"],
+            }
+        )
+    return out
