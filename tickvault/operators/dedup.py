@@ -21,6 +21,9 @@ from tickvault.operators.joins import checked_join
 
 RECORD_ID = ("topic", "partition", "offset")
 
+#: Column holding (file, row index) of a captured row, when the reader adds it.
+POSITION = "_pos"
+
 #: Largest repeated-key set broadcast to every task (three small columns each).
 BROADCAST_KEY_LIMIT = 2_000_000
 
@@ -30,18 +33,38 @@ def distinct_records(
     keys: Sequence[str] = RECORD_ID,
     broadcast_limit: int = BROADCAST_KEY_LIMIT,
 ) -> DataFrame:
-    """One row per key of a bounded table whose repeats under a key are identical."""
+    """One row per key of a bounded table whose repeats under a key are identical.
+
+    When ``records`` carries :data:`POSITION` (file and row of each captured
+    row, see :func:`tickvault.sources.topic.read_topic`), the copy to keep is
+    chosen by position: keys and positions are small columns, and the full rows
+    are read once and filtered with a broadcast join, with no shuffle of
+    message bodies and no second scan.  Without positions, repeated rows are
+    split off and deduplicated on their own.
+    """
     keys = list(keys)
     repeated = (
         records.groupBy(*keys).count().where(F.col("count") > 1).select(*keys)
     ).persist(StorageLevel.MEMORY_AND_DISK)
     n_repeated = repeated.count()
+    positioned = POSITION in records.columns
     if n_repeated == 0:
         repeated.unpersist()
-        return records
+        return records.drop(POSITION)
     if n_repeated > broadcast_limit:
         repeated.unpersist()
-        return records.dropDuplicates(keys)
+        return records.dropDuplicates(keys).drop(POSITION)
+    if positioned:
+        keep = (
+            records.select(*keys, POSITION)
+            .join(F.broadcast(repeated), keys, "left_semi")
+            .groupBy(*keys)
+            .agg(F.min(POSITION).alias("_keep"))
+        )
+        marked = records.join(F.broadcast(keep), keys, "left")
+        return marked.where(
+            F.col("_keep").isNull() | (F.col(POSITION) == F.col("_keep"))
+        ).drop("_keep", POSITION)
     marked = records.join(
         F.broadcast(repeated.withColumn("_repeated", F.lit(True))), keys, "left"
     )

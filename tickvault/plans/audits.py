@@ -126,17 +126,19 @@ def retry_duplicates_of(records: DataFrame) -> DataFrame:
     """Identical messages (topic, key, value) landed at two or more offsets.
 
     Groups are first found by a 64-bit hash of key and value, which shuffles only
-    small columns; only messages of hash groups with repeats are then grouped on
-    their exact bytes.
+    small columns; only the messages of hash groups with repeats are parsed
+    (corrupt values are ignored; a group shares one value, so it is corrupt as
+    a whole or not at all) and grouped on their exact bytes.
     """
-    usable = with_corrupt_flag(distinct_records(records)).where(~F.col("is_corrupt"))
-    hashed = usable.withColumn("_h", F.xxhash64(F.coalesce(F.col("key"), F.lit(b"\x00null")), "value"))
+    hashed = distinct_records(records).withColumn(
+        "_h", F.xxhash64(F.coalesce(F.col("key"), F.lit(b"\x00null")), "value")
+    )
     candidates = (
         hashed.groupBy("topic", "_h").count().where(F.col("count") > 1).select("topic", "_h")
     )
-    suspects = checked_join(hashed, candidates, ["topic", "_h"], "left_semi")
+    suspects = with_corrupt_flag(checked_join(hashed, candidates, ["topic", "_h"], "left_semi"))
     at = F.struct("partition", "offset")
-    groups = suspects.groupBy("topic", "key", "value").agg(
+    groups = suspects.where(~F.col("is_corrupt")).groupBy("topic", "key", "value").agg(
         F.count(F.lit(1)).alias("copies"),
         F.min(at).alias("_first"),
         F.array_sort(F.collect_list(at)).alias("_all"),
@@ -206,8 +208,17 @@ def _captured_once(spark: SparkSession, tables_dir: str) -> DataFrame:
     return distinct_records(captured_topics(spark, tables_dir))
 
 
+def _digest(data):
+    """SHA-256 of bytes (null stays null): 32 bytes shuffled instead of the message body."""
+    return F.sha2(data, 256)
+
+
 def roundtrip_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Delivered sends whose record is missing from the captured topic or differs from what was sent."""
+    """Delivered sends whose record is missing from the captured topic or differs from what was sent.
+
+    Both sides are joined on (topic, partition, offset) and compare SHA-256
+    digests of the message bytes, so message bodies are not shuffled.
+    """
     sends = _send_log(spark, tables_dir).where(F.col("outcome") == "delivered")
     captured = _captured_once(spark, tables_dir).select(
         "topic",
@@ -215,10 +226,10 @@ def roundtrip_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
         "offset",
         F.lit(True).alias("_found"),
         F.col("key").alias("_key"),
-        F.col("value").alias("_value"),
+        _digest(F.col("value")).alias("_value"),
     )
     joined = sends.join(captured, ["topic", "partition", "offset"], "left")
-    same = joined["_value"].eqNullSafe(utf8_bytes(F.col("value"))) & joined["_key"].eqNullSafe(
+    same = joined["_value"].eqNullSafe(_digest(utf8_bytes(F.col("value")))) & joined["_key"].eqNullSafe(
         utf8_bytes(F.col("key"))
     )
     status = F.when(F.col("_found").isNull(), F.lit("missing")).when(~same, F.lit("mismatch"))

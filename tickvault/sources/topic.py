@@ -19,8 +19,21 @@ from tickvault.schemas import TOPIC_RECORD
 
 
 def read_topic(spark: SparkSession, path: str) -> DataFrame:
-    """A captured topic as a bounded table of broker records."""
-    return spark.read.schema(TOPIC_RECORD).parquet(path)
+    """A captured topic as a bounded table of broker records.
+
+    Besides the seven record columns it carries ``_pos``, the file and row index
+    of each captured row, which lets repeated captures of one record be merged
+    without shuffling message bodies (see
+    :func:`tickvault.operators.dedup.distinct_records`).
+    """
+    scan = spark.read.schema(TOPIC_RECORD).parquet(path)
+    return scan.withColumn(
+        "_pos",
+        F.struct(
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.row_index").alias("row"),
+        ),
+    )
 
 
 def stream_glob(spark: SparkSession, path: str) -> str:
