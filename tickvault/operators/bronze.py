@@ -24,6 +24,17 @@ from tickvault.schemas import BRONZE_COLUMNS, BRONZE_SOURCE, PAYLOAD_TEXT_FIELDS
 _P = "p_"
 
 
+def fence(df: DataFrame) -> DataFrame:
+    """Evaluate the columns once before later filters.
+
+    The optimizer pushes a filter below the projection that defines its
+    columns, which would parse each message again for the filter.  Columns
+    produced by a generator cannot be pushed through, so the parse stays
+    single.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
 def envelope_project(records: DataFrame) -> DataFrame:
     """Broker metadata renamed to lineage columns; key and value decoded as UTF-8 text."""
     return records.select(
@@ -56,7 +67,8 @@ def payload_parse(
     Adds ``is_corrupt`` (never null) and ``p_<field>`` for the text fields of the
     trade-and-ticker payload plus ``p_sequence`` (64-bit integer or null).  On
     corrupt rows every payload field is null.  ``extra_fields`` adds more
-    top-level keys as ``p_<name>`` text.
+    top-level keys as ``p_<name>`` text.  The result is fenced (see
+    :func:`fence`), so later filters on these columns do not parse again.
     """
     text = F.col(text_col)
     staged = df.withColumn("_wrapped", parse_wrapped(text))
@@ -69,7 +81,7 @@ def payload_parse(
     fields[f"{_P}sequence"] = F.when(
         good, whole_number(text_field(F.col("_wrapped"), "sequence"))
     )
-    return staged.withColumns(fields).drop("_wrapped")
+    return fence(staged.withColumns(fields).drop("_wrapped"))
 
 
 def event_time_text(df: DataFrame) -> Column:
@@ -103,17 +115,6 @@ def route_column(df: DataFrame) -> DataFrame:
     return df.withColumn("route", F.when(F.col("is_corrupt"), F.lit("dlq")).otherwise("good"))
 
 
-def fence(df: DataFrame) -> DataFrame:
-    """Evaluate the columns once before later filters.
-
-    The optimizer pushes a filter below the projection that defines its
-    columns, which would parse each message again for the filter.  Columns
-    produced by a generator cannot be pushed through, so the parse stays
-    single.
-    """
-    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
-
-
 def bronze_rows(
     records: DataFrame,
     source_name: str = BRONZE_SOURCE,
@@ -121,13 +122,13 @@ def bronze_rows(
 ) -> DataFrame:
     """Broker records to ``route`` plus the 16 Bronze columns, in order.
 
-    The frame is fenced, so ``route`` filters do not repeat the parse.
+    The parse is fenced, so ``route`` filters do not repeat it.
     """
     rows = envelope_project(records)
     rows = ingest_stamp(rows, source_name, clock)
     rows = field_promote(payload_parse(rows))
     rows = route_column(corrupt_capture(rows))
-    return fence(rows.select("route", *BRONZE_COLUMNS))
+    return rows.select("route", *BRONZE_COLUMNS)
 
 
 def bronze_contract(rows: DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ from tickvault.functions.jsonobj import (
 )
 from tickvault.functions.numbers import safe_double
 from tickvault.functions.times import default_time_text, iso_utc_text
+from tickvault.operators.bronze import fence
 from tickvault.schemas import FEED_SOURCE, SCHEMA_VERSION
 
 #: Frame types that carry no trades and are dropped first.
@@ -49,7 +50,8 @@ def frame_decode(frames: DataFrame, payload_col: str = "payload") -> DataFrame:
     ``trades``, if present and not null, is an array of objects or nulls.
     ``frame_type`` and ``product_id`` are the string values of those keys (null
     when absent, not a string, or not decoded).  ``trades`` is the array of
-    elements as variants (null when absent, null or not decoded).
+    elements as variants (null when absent, null or not decoded).  The result
+    is fenced, so filters on these columns do not parse the payload again.
     """
     text = F.col(payload_col)
     staged = frames.withColumn("_wrapped", parse_wrapped(text))
@@ -58,13 +60,14 @@ def frame_decode(frames: DataFrame, payload_col: str = "payload") -> DataFrame:
         "decoded", is_single_object(text, w) & F.coalesce(_trades_well_formed(w), F.lit(False))
     )
     ok = F.col("decoded")
-    return staged.withColumns(
+    decoded = staged.withColumns(
         {
             "frame_type": F.when(ok, string_field(w, "type")),
             "product_id": F.when(ok, string_field(w, "product_id")),
             "trades": F.when(ok, F.try_variant_get(w, path("trades"), "array<variant>")),
         }
     ).drop("_wrapped")
+    return fence(decoded)
 
 
 def n_trades(trades: Column) -> Column:

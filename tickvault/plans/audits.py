@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tickvault.functions.times import millis_between
 from tickvault.functions.jsonobj import is_single_object, parse_wrapped
 from tickvault.functions.text import utf8_bytes, utf8_text
+from tickvault.operators.bronze import fence
 from tickvault.operators.dedup import distinct_records, repeated_rows
 from tickvault.operators.joins import checked_join
 from tickvault.schemas import DLQ_TOPIC, RAW_TOPIC
@@ -40,7 +41,7 @@ def captured_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
 def with_corrupt_flag(records: DataFrame) -> DataFrame:
     """Add ``is_corrupt``: the value is not exactly one JSON object."""
     text = utf8_text(F.col("value"))
-    return records.withColumn("is_corrupt", ~is_single_object(text, parse_wrapped(text)))
+    return fence(records.withColumn("is_corrupt", ~is_single_object(text, parse_wrapped(text))))
 
 
 # -- offsets ---------------------------------------------------------------------------------

@@ -171,7 +171,7 @@ def _rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = distinct_records(read_topic(spark, table_path(tables_dir, REJECT_TABLE)))
     text = utf8_text(F.col("value"))
     parsed = records.withColumn("_w", parse_wrapped(text))
-    return parsed.withColumn("_object", is_single_object(text, F.col("_w")))
+    return B.fence(parsed.withColumn("_object", is_single_object(text, F.col("_w"))))
 
 
 def reject_reason_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

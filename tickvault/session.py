@@ -13,9 +13,15 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-#: Duplicate keys in a JSON object are legal input; the last value wins.
 _SESSION_SETTINGS = {
+    # Duplicate keys in a JSON object are legal input; the last value wins.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Streaming deduplication state lives in RocksDB, off the JVM heap, with
+    # changelog checkpoints so each micro-batch uploads only what changed.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
