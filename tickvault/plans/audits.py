@@ -17,7 +17,6 @@ from tickvault.functions.text import utf8_bytes, utf8_text
 from tickvault.operators.bronze import fence
 from tickvault.operators.dedup import distinct_records, repeated_rows
 from tickvault.operators.joins import checked_join
-from tickvault.schemas import DLQ_TOPIC, RAW_TOPIC
 from tickvault.session import prepare, table_path
 from tickvault.sources.captured import read_send_log
 from tickvault.sources.topic import read_topic
@@ -295,8 +294,6 @@ def delivery_latency_quantiles(spark: SparkSession, tables_dir: str, accuracy: i
 
 
 __all__ = [
-    "DLQ_TOPIC",
-    "RAW_TOPIC",
     "capture_duplicate_report",
     "delivery_audit",
     "delivery_latency_quantiles",
