@@ -91,14 +91,18 @@ def repeated_rows(
 def distinct_record_stream(
     records: DataFrame,
     keys: Sequence[str] = RECORD_ID,
-    event_time: str = "timestamp",
     horizon: str = "1 hour",
 ) -> DataFrame:
-    """One row per key of a stream; repeats are identical rows seen within ``horizon``.
+    """One row per key of a stream; a repeat seen within ``horizon`` of the first copy is dropped.
 
-    Repeated capture rows carry the same broker timestamp, so state is kept per
-    key until the watermark (largest broker timestamp seen minus ``horizon``)
-    passes it.  Broker timestamps that run backwards by less than the horizon
-    are not late.
+    State is kept per key for ``horizon`` of processing time, so it stays
+    bounded.  The watermark follows the processing clock rather than broker
+    timestamps: a record is never dropped as late, whatever its timestamp and
+    however far one partition lags another.
     """
-    return records.withWatermark(event_time, horizon).dropDuplicatesWithinWatermark(list(keys))
+    return (
+        records.withColumn("_seen_at", F.current_timestamp())
+        .withWatermark("_seen_at", horizon)
+        .dropDuplicatesWithinWatermark(list(keys))
+        .drop("_seen_at")
+    )
