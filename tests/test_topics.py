@@ -16,7 +16,8 @@ from tickvault.sinks.bronze import bronze_trades_path, read_bronze
 from tickvault.sources.captured import read_product_lists
 from tickvault.sources.products import resolve_products
 from tickvault.sources.synthetic import synthetic_trades
-from tickvault.sources.topic import read_topic
+from tickvault.sinks.topic import write_topic_files
+from tickvault.sources.topic import read_topic, stream_topic
 
 
 def _check_partition_offsets(rows):
@@ -117,3 +118,22 @@ def test_backfill_from_offsets_uses_its_own_root(spark, sf0001):
     assert len(rows) == want
     landing.backfill(spark, f"{sf0001}/raw_messages.parquet", f"{run}/none", f"{run}/ckpt2", "latest")
     assert landing.read_landed(spark, f"{run}/none").count() == 0
+
+
+def test_segmented_topic_caps_every_micro_batch(spark, sf001):
+    run = run_folder(spark, "segments_test")
+    cap = 700
+    write_topic_files(read_topic(spark, f"{sf001}/raw_messages.parquet"), f"{run}/topic", segment_records=cap)
+    stream = stream_topic(spark, f"{run}/topic", max_files_per_trigger=1)
+    query = (
+        stream.writeStream.format("parquet")
+        .option("path", f"{run}/out")
+        .option("checkpointLocation", f"{run}/ckpt")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    sizes = [p["numInputRows"] for p in query.recentProgress]
+    assert sizes and max(sizes) <= cap
+    total = spark.read.parquet(f"{sf001}/raw_messages.parquet").count()
+    assert sum(sizes) == total == spark.read.parquet(f"{run}/out").count()

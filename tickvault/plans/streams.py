@@ -25,6 +25,7 @@ from tickvault.operators.dedup import distinct_record_stream
 from tickvault.plans.feed import FRAMES_TABLE, MESSAGE_COLUMNS, PRODUCTS_TABLE, ingest_frames
 from tickvault.schemas import TOPIC_RECORD
 from tickvault.session import prepare, run_folder, table_path
+from tickvault.sinks.topic import write_topic_files
 from tickvault.sources.captured import read_product_lists, stream_frames
 from tickvault.sources.products import resolve_products
 from tickvault.sources.topic import as_text, read_topic, stream_topic
@@ -66,14 +67,25 @@ def topic_stream_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _scan_records(spark, tables_dir, "topic_stream_scan")
 
 
-def rate_limited_scan(spark: SparkSession, tables_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """The raw topic read as a stream in bounded micro-batches, drained.
+def rate_limited_scan(
+    spark: SparkSession, tables_dir: str, cap: int | None = 1000
+) -> DataFrame:
+    """The raw topic read as a stream taking at most ``cap`` records per micro-batch, drained.
 
-    On Kafka the bound is ``maxOffsetsPerTrigger`` records (see
-    :func:`tickvault.sources.topic.kafka_options`); on captured files it is a
-    number of files per micro-batch.
+    On Kafka the cap is ``maxOffsetsPerTrigger`` (see
+    :func:`tickvault.sources.topic.kafka_options`).  On the file transport the
+    captured topic is laid out as segments of at most ``cap`` records and the
+    stream takes one segment per micro-batch.  ``cap=None`` reads without a cap.
     """
-    return _scan_records(spark, tables_dir, "rate_limited_scan", max_files_per_trigger=files_per_batch)
+    prepare(spark)
+    run = run_folder(spark, "rate_limited_scan")
+    topic_path = table_path(tables_dir, RAW_TABLE)
+    if cap:
+        write_topic_files(read_topic(spark, topic_path), f"{run}/segments", segment_records=cap)
+        topic_path = f"{run}/segments"
+    stream = stream_topic(spark, topic_path, max_files_per_trigger=1 if cap else None)
+    _drain_to_files(stream, f"{run}/records", f"{run}/checkpoint")
+    return spark.read.schema(TOPIC_RECORD).parquet(f"{run}/records")
 
 
 def loss_tolerant_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
