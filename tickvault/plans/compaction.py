@@ -2,12 +2,15 @@
 
 For each ``ingest_date`` partition the number of output files is its size on
 storage divided by the target file size (at least one).  Rows are spread over
-that many files by a hash of their record key, written to a staging folder,
+that many files by a hash of their record key (each file number its own
+range partition, so one task writes one file), written to a staging folder,
 and then swapped into the table with Spark's dynamic partition overwrite,
 which replaces only the partitions that were rewritten.
 
-Partitions still being appended to by a live landing job (today's ingest date)
-are skipped by default, so concurrent commits are never lost or doubled.
+A partition still being appended to by a live landing job (today's ingest
+date) is left alone when passed as ``skip_open_date``, so concurrent commits
+are never lost or doubled; the landing job only ever appends to the current
+ingest date.
 """
 
 from __future__ import annotations
@@ -69,12 +72,18 @@ def compact_table(
     }
     if not plan:
         return {}
+    first_file, total = {}, 0
+    for day in sorted(plan):
+        first_file[day] = total
+        total += plan[day]
+    day_text = F.col("ingest_date").cast("string")
     files_per_day = F.create_map(*[x for day, n in plan.items() for x in (F.lit(day), F.lit(n))])
-    rows = read_bronze(spark, table).where(F.col("ingest_date").cast("string").isin(list(plan)))
-    n_files = files_per_day[F.col("ingest_date").cast("string")]
-    bucket = F.pmod(F.xxhash64("kafka_topic", "kafka_partition", "kafka_offset"), n_files)
+    base_per_day = F.create_map(*[x for day, b in first_file.items() for x in (F.lit(day), F.lit(b))])
+    rows = read_bronze(spark, table).where(day_text.isin(list(plan)))
+    bucket = F.pmod(F.xxhash64("kafka_topic", "kafka_partition", "kafka_offset"), files_per_day[day_text])
+    file_number = base_per_day[day_text] + bucket
     (
-        rows.repartition(sum(plan.values()), "ingest_date", bucket)
+        rows.repartitionByRange(total, file_number)
         .select(*BRONZE_COLUMNS)
         .write.mode("overwrite")
         .partitionBy("ingest_date")
