@@ -150,3 +150,18 @@ def test_arrival_volume_matches_brute_force(spark, odd):
     got = {(row.window_start, row.partition): [row.messages, row.corrupt, row.null_keys, row.value_bytes]
            for row in streams.arrival_volume_hourly(spark, odd).collect()}
     assert got == dict(expected)
+
+
+def test_silver_restart_adds_nothing(spark, sf0001):
+    from tickvault.session import run_folder
+    from tickvault.streaming.incremental import finished_parts
+    from tickvault.streaming.runner import DRAIN_TRIGGER, await_all
+
+    run = run_folder(spark, "silver_restart_test")
+    topic = f"{sf0001}/raw_messages.parquet"
+    await_all([streams.run_silver(spark, topic, f"{run}/parts", f"{run}/ckpt", DRAIN_TRIGGER)])
+    first = finished_parts(spark, f"{run}/parts")
+    await_all([streams.run_silver(spark, topic, f"{run}/parts", f"{run}/ckpt", DRAIN_TRIGGER)])
+    assert finished_parts(spark, f"{run}/parts") == first
+    view = streams.silver_view(spark.read.parquet(*first.values()))
+    assert view.count() == view.select("kafka_partition", "kafka_offset").distinct().count()

@@ -99,8 +99,8 @@ def test_compaction_keeps_rows_and_reduces_files(spark, sf001):
     before = read_bronze(spark, table)
     files_before = len(before.inputFiles())
     rows_before = before.collect()
-    compaction.compact_table(spark, table, f"{root}/staging")
-    after = read_bronze(spark, table)
+    compaction.compact_table(spark, table, f"{root}/compacted")
+    after = read_bronze(spark, f"{root}/compacted")
     assert sorted(map(tuple, after.collect()), key=repr) == sorted(map(tuple, rows_before), key=repr)
     assert len(after.inputFiles()) < files_before
 

@@ -3,14 +3,16 @@
 For each ``ingest_date`` partition the number of output files is its size on
 storage divided by the target file size (at least one).  Rows are spread over
 that many files by a hash of their record key (each file number its own
-range partition, so one task writes one file), written to a staging folder,
-and then swapped into the table with Spark's dynamic partition overwrite,
-which replaces only the partitions that were rewritten.
+range partition, so one task writes one file) and written as a new, complete
+copy of the table.  Readers keep reading the old copy until they are pointed
+at the new one, so they see the whole table before or after compaction, never
+a mix.  The old files are left in place for the owner's retention policy;
+compaction never deletes anything it did not write.
 
 A partition still being appended to by a live landing job (today's ingest
-date) is left alone when passed as ``skip_open_date``, so concurrent commits
-are never lost or doubled; the landing job only ever appends to the current
-ingest date.
+date) can be passed as ``skip_open_date``: it is copied as is, so rows
+committed while compaction runs are neither lost nor doubled once the landing
+job moves on to the next date.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 from tickvault.plans.landing import RAW_TABLE, land_batch
 from tickvault.schemas import BRONZE_COLUMNS
 from tickvault.session import prepare, run_folder, table_path
-from tickvault.sinks.bronze import BRONZE_SCHEMA, bronze_trades_path, read_bronze
+from tickvault.sinks.bronze import bronze_trades_path, read_bronze
 from tickvault.sources.topic import read_topic
 
 #: Default size of a compacted file.
@@ -54,22 +56,17 @@ def partition_sizes(spark: SparkSession, table: str) -> dict[str, int]:
 def compact_table(
     spark: SparkSession,
     table: str,
-    staging: str,
+    compacted: str,
     target_bytes: int = TARGET_FILE_BYTES,
     skip_open_date: dt.date | None = None,
 ) -> dict[str, int]:
-    """Rewrite each ``ingest_date`` partition of ``table`` into files near ``target_bytes``.
+    """Write a copy of ``table`` to ``compacted`` with files near ``target_bytes``.
 
-    ``staging`` is a folder the caller owns.  ``skip_open_date`` names a
-    partition still receiving appends; it is left as is.  Returns the number of
-    files written per rewritten partition.
+    ``compacted`` must be a new folder.  Returns the number of files planned per
+    ingest date (``skip_open_date`` keeps its file layout).
     """
     sizes = partition_sizes(spark, table)
-    plan = {
-        day: max(1, math.ceil(size / target_bytes))
-        for day, size in sizes.items()
-        if skip_open_date is None or day != skip_open_date.isoformat()
-    }
+    plan = {day: max(1, math.ceil(size / target_bytes)) for day, size in sizes.items()}
     if not plan:
         return {}
     first_file, total = {}, 0
@@ -79,31 +76,31 @@ def compact_table(
     day_text = F.col("ingest_date").cast("string")
     files_per_day = F.create_map(*[x for day, n in plan.items() for x in (F.lit(day), F.lit(n))])
     base_per_day = F.create_map(*[x for day, b in first_file.items() for x in (F.lit(day), F.lit(b))])
-    rows = read_bronze(spark, table).where(day_text.isin(list(plan)))
+    rows = read_bronze(spark, table)
+    open_day = skip_open_date.isoformat() if skip_open_date else None
+    closed = rows.where(day_text != F.lit(open_day)) if open_day else rows
     bucket = F.pmod(F.xxhash64("kafka_topic", "kafka_partition", "kafka_offset"), files_per_day[day_text])
     file_number = base_per_day[day_text] + bucket
     (
-        rows.repartitionByRange(total, file_number)
+        closed.repartitionByRange(total, file_number)
         .select(*BRONZE_COLUMNS)
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .partitionBy("ingest_date")
-        .parquet(staging)
+        .parquet(compacted)
     )
-    staged = spark.read.schema(BRONZE_SCHEMA).parquet(staging).select(*BRONZE_COLUMNS)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        staged.write.mode("overwrite").partitionBy("ingest_date").parquet(table)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    if open_day:
+        rows.where(day_text == F.lit(open_day)).select(*BRONZE_COLUMNS).write.mode(
+            "append"
+        ).partitionBy("ingest_date").parquet(compacted)
     return plan
 
 
 def bronze_compaction(spark: SparkSession, tables_dir: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """Land the raw topic in batch, compact the good table, and read it back."""
+    """Land the raw topic in batch, compact the good table into a new copy, and read that back."""
     prepare(spark)
     run = run_folder(spark, "bronze_compaction")
     land_batch(read_topic(spark, table_path(tables_dir, RAW_TABLE)), f"{run}/data")
     table = bronze_trades_path(f"{run}/data")
-    compact_table(spark, table, f"{run}/staging", target_bytes)
-    return read_bronze(spark, table)
+    compacted = f"{run}/compacted/bronze/trades"
+    compact_table(spark, table, compacted, target_bytes)
+    return read_bronze(spark, compacted)

@@ -1,9 +1,13 @@
-"""Incremental tables maintained from a stream, one idempotent write per micro-batch.
+"""Incremental tables maintained from a stream, one part per micro-batch.
 
-Each micro-batch is reduced with batch code (``foreachBatch``) and written to
-its own ``batch_id=<n>`` folder with overwrite, so a replayed batch after a
-failure replaces its own output instead of adding to it.  Readers merge the
-per-batch parts (sums, minimums, latest values), which is exact for
+Each micro-batch is reduced with batch code (``foreachBatch``) and written as
+one part under ``batch_id=<n>/attempt=<uuid>``.  Spark marks a finished write
+with ``_SUCCESS``; a batch replayed after a failure first looks for a finished
+attempt of its id and, finding one, writes nothing.  Readers take exactly one
+finished attempt per batch id, so an interrupted attempt is never seen and a
+part is never counted twice.  Nothing is overwritten or deleted.
+
+Readers merge the parts (sums, minimums, latest values), which is exact for
 aggregates that combine associatively.  The only streaming state is what the
 caller's stream keeps (for example record deduplication bounded by a
 watermark).
@@ -11,6 +15,7 @@ watermark).
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +23,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
+def _filesystem(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
+
+
+def finished_parts(spark: SparkSession, parts_path: str) -> dict[int, str]:
+    """Batch id -> folder of its one finished attempt (metadata listing only)."""
+    fs, jvm = _filesystem(spark, parts_path)
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{parts_path}/batch_id=*/attempt=*/_SUCCESS")
+    statuses = fs.globStatus(pattern) or []
+    found: dict[int, str] = {}
+    for status in statuses:
+        attempt = status.getPath().getParent()
+        batch = int(attempt.getParent().getName().split("=", 1)[1])
+        current = found.get(batch)
+        if current is None or attempt.toString() < current:
+            found[batch] = attempt.toString()
+    return found
+
+
 def start_incremental(
     stream: DataFrame,
     reduce_batch: Callable[[DataFrame], DataFrame],
@@ -28,8 +54,13 @@ def start_incremental(
     """Reduce every micro-batch with ``reduce_batch`` and store it as one part."""
 
     def write_part(batch: DataFrame, batch_id: int) -> None:
-        part = reduce_batch(batch)
-        part.write.mode("overwrite").parquet(f"{parts_path}/batch_id={batch_id}")
+        spark = batch.sparkSession
+        fs, jvm = _filesystem(spark, parts_path)
+        done = jvm.org.apache.hadoop.fs.Path(f"{parts_path}/batch_id={batch_id}/attempt=*/_SUCCESS")
+        if fs.globStatus(done):
+            return
+        target = f"{parts_path}/batch_id={batch_id}/attempt={uuid.uuid4().hex}"
+        reduce_batch(batch).write.mode("errorifexists").parquet(target)
 
     return (
         stream.writeStream.foreachBatch(write_part)
@@ -40,8 +71,15 @@ def start_incremental(
 
 
 def read_parts(spark: SparkSession, parts_path: str, schema: str) -> DataFrame:
-    """All stored parts with their ``batch_id``."""
-    return spark.read.schema(f"{schema}, batch_id bigint").parquet(parts_path)
+    """All finished parts, one attempt per batch, with their ``batch_id``."""
+    parts = finished_parts(spark, parts_path)
+    if not parts:
+        return spark.createDataFrame([], f"{schema}, batch_id bigint")
+    return (
+        spark.read.schema(schema)
+        .parquet(*parts.values())
+        .withColumn("batch_id", F.regexp_extract(F.col("_metadata.file_path"), r"batch_id=(\d+)", 1).cast("bigint"))
+    )
 
 
 def latest_by(parts: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
