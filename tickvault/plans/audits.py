@@ -219,7 +219,18 @@ def roundtrip_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     Both sides are joined on (topic, partition, offset) and compare SHA-256
     digests of the message bytes, so message bodies are not shuffled.
     """
-    sends = _send_log(spark, tables_dir).where(F.col("outcome") == "delivered")
+    sends = (
+        _send_log(spark, tables_dir)
+        .where(F.col("outcome") == "delivered")
+        .select(
+            "send_id",
+            "topic",
+            "partition",
+            "offset",
+            utf8_bytes(F.col("key")).alias("_sent_key"),
+            _digest(utf8_bytes(F.col("value"))).alias("_sent_value"),
+        )
+    )
     captured = _captured_once(spark, tables_dir).select(
         "topic",
         "partition",
@@ -229,9 +240,7 @@ def roundtrip_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
         _digest(F.col("value")).alias("_value"),
     )
     joined = sends.join(captured, ["topic", "partition", "offset"], "left")
-    same = joined["_value"].eqNullSafe(_digest(utf8_bytes(F.col("value")))) & joined["_key"].eqNullSafe(
-        utf8_bytes(F.col("key"))
-    )
+    same = F.col("_value").eqNullSafe(F.col("_sent_value")) & F.col("_key").eqNullSafe(F.col("_sent_key"))
     status = F.when(F.col("_found").isNull(), F.lit("missing")).when(~same, F.lit("mismatch"))
     return (
         joined.withColumn("status", status)
