@@ -165,3 +165,28 @@ def test_silver_restart_adds_nothing(spark, sf0001):
     assert finished_parts(spark, f"{run}/parts") == first
     view = streams.silver_view(spark.read.parquet(*first.values()))
     assert view.count() == view.select("kafka_partition", "kafka_offset").distinct().count()
+
+
+def test_send_to_land_latency(spark, sf001):
+    from tickvault.plans import audits
+
+    captured = {}
+    for name in ("raw_messages", "reject_messages"):
+        for row in brute.table_rows(sf001, name):
+            captured[(row["topic"], row["partition"], row["offset"])] = row
+    lags = defaultdict(list)
+    for send in brute.table_rows(sf001, "send_log"):
+        if send["outcome"] != "delivered":
+            continue
+        rec = captured.get((send["topic"], send["partition"], send["offset"]))
+        key = None if send["key"] is None else send["key"].encode()
+        if rec and rec["value"] == send["value"].encode() and rec["key"] == key:
+            lags[(send["topic"], send["partition"])].append(
+                ((rec["timestamp"] - send["sent_at"]) // dt.timedelta(microseconds=1)) / 1000.0
+            )
+    got = audits.send_to_land_latency(spark, sf001).collect()
+    assert {(r.topic, r.partition) for r in got} == set(lags)
+    for row in got:
+        values = lags[(row.topic, row.partition)]
+        assert row.landed_sends == len(values)
+        assert _rank_ok(values, 0.5, row.land_p50_ms) and _rank_ok(values, 0.99, row.land_p99_ms)

@@ -313,3 +313,50 @@ __all__ = [
     "roundtrip_reconcile",
     "send_outcome_summary",
 ]
+
+
+def send_to_land_latency(spark: SparkSession, tables_dir: str, accuracy: int = 10_000) -> DataFrame:
+    """Per topic partition: delivered sends found in the capture and how long they took to land.
+
+    A send is matched to the captured record at its reported (topic, partition,
+    offset) holding the same key and value.  ``land_ms`` is the record's broker
+    timestamp minus the send time; ``ack_ms`` the acknowledgement time minus
+    the broker timestamp.  Counts are exact, quantiles approximate (rank error
+    at most 1 / ``accuracy``).
+    """
+    sends = (
+        _send_log(spark, tables_dir)
+        .where(F.col("outcome") == "delivered")
+        .select(
+            "topic",
+            "partition",
+            "offset",
+            "sent_at",
+            "acked_at",
+            utf8_bytes(F.col("key")).alias("_sent_key"),
+            _digest(utf8_bytes(F.col("value"))).alias("_sent_value"),
+        )
+    )
+    captured = _captured_once(spark, tables_dir).select(
+        "topic", "partition", "offset", "timestamp", "key", _digest(F.col("value")).alias("_value")
+    )
+    matched = sends.join(captured, ["topic", "partition", "offset"]).where(
+        F.col("_value").eqNullSafe(F.col("_sent_value")) & F.col("key").eqNullSafe(F.col("_sent_key"))
+    )
+    land = millis_between(F.col("timestamp"), F.col("sent_at"))
+    ack = millis_between(F.col("acked_at"), F.col("timestamp"))
+    q_land = F.percentile_approx(land, [0.5, 0.99], accuracy)
+    q_ack = F.percentile_approx(ack, [0.5, 0.99], accuracy)
+    return (
+        matched.groupBy("topic", "partition")
+        .agg(F.count(F.lit(1)).alias("landed_sends"), q_land.alias("_land"), q_ack.alias("_ack"))
+        .select(
+            "topic",
+            "partition",
+            "landed_sends",
+            F.col("_land")[0].alias("land_p50_ms"),
+            F.col("_land")[1].alias("land_p99_ms"),
+            F.col("_ack")[0].alias("ack_p50_ms"),
+            F.col("_ack")[1].alias("ack_p99_ms"),
+        )
+    )
