@@ -190,3 +190,22 @@ def test_send_to_land_latency(spark, sf001):
         values = lags[(row.topic, row.partition)]
         assert row.landed_sends == len(values)
         assert _rank_ok(values, 0.5, row.land_p50_ms) and _rank_ok(values, 0.99, row.land_p99_ms)
+
+
+def test_candle_stream_emits_closed_minutes_once(spark, sf001):
+    from tickvault.session import run_folder
+    from tickvault.streaming.runner import DRAIN_TRIGGER, await_all
+
+    run = run_folder(spark, "candle_stream_test")
+    topic = f"{sf001}/raw_messages.parquet"
+    query = streams.run_candles(spark, topic, f"{run}/candles", f"{run}/ckpt", DRAIN_TRIGGER)
+    await_all([query])
+    emitted = spark.read.parquet(f"{run}/candles").collect()
+    batch = {(c.product_id, c.window_start): c for c in streams.trade_candles_1m(spark, sf001).collect()}
+    keys = [(c.product_id, c.window_start) for c in emitted]
+    assert len(keys) == len(set(keys))
+    assert len(emitted) > len(batch) // 2
+    for c in emitted:
+        b = batch[(c.product_id, c.window_start)]
+        assert (c.trades, c.high, c.low) == (b.trades, b.high, b.low)
+        assert abs(c.volume - b.volume) <= 1e-9 * max(1.0, b.volume)

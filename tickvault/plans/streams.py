@@ -156,8 +156,12 @@ def trade_records(records: DataFrame, horizon: str = RECORD_HORIZON) -> DataFram
     product and trade ids.  ``trade_key`` identifies an exchange trade; mock
     records, whose ids are not unique, are keyed by their own position.
     """
-    once = distinct_record_stream(records, horizon=horizon)
-    parsed = B.payload_parse(B.envelope_project(once), extra_fields=("source",))
+    return trade_fields(distinct_record_stream(records, horizon=horizon))
+
+
+def trade_fields(records: DataFrame) -> DataFrame:
+    """Trade messages of a record table or stream with parsed fields (no deduplication)."""
+    parsed = B.payload_parse(B.envelope_project(records), extra_fields=("source",))
     trades = parsed.where(
         ~F.col("is_corrupt")
         & (F.col("p_type") == "trade")
@@ -281,6 +285,80 @@ def candles_of(trades: DataFrame, lateness_minutes: int = 10) -> DataFrame:
     )
 
 
+def candle_stream(records: DataFrame, lateness_minutes: int = 10) -> DataFrame:
+    """One-minute candles over a stream of broker records, each emitted once.
+
+    Copies of an exchange trade (repeated captures and replays alike) are
+    dropped within the lateness horizon, the first copy seen being kept, and
+    each minute is emitted in append mode when the event-time
+    watermark (largest event time seen minus ``lateness_minutes``) passes its
+    end.  A minute that is still open when a drained stream stops is not
+    emitted; :func:`candles_of` over the Silver set gives every minute.
+    """
+    lateness = f"{lateness_minutes} minutes"
+    lag_ok = (F.unix_micros("kafka_timestamp") - F.unix_micros("event_time")) <= F.lit(
+        lateness_minutes * 60_000_000
+    )
+    trades = trade_fields(records)
+    usable = (
+        trades.where(
+            F.col("event_time").isNotNull()
+            & is_finite(F.col("price"))
+            & is_finite(F.col("size"))
+            & (F.col("price") > 0)
+            & (F.col("size") > 0)
+            & lag_ok
+        )
+        .withWatermark("event_time", lateness)
+        .dropDuplicatesWithinWatermark(["product_id", "trade_key"])
+    )
+    first = F.struct("event_time", "kafka_partition", "kafka_offset", "price")
+    return (
+        usable.groupBy("product_id", F.window("event_time", "1 minute"))
+        .agg(
+            F.min(first).alias("_open"),
+            F.max(first).alias("_close"),
+            F.max("price").alias("high"),
+            F.min("price").alias("low"),
+            F.sum("size").alias("volume"),
+            F.sum(F.col("price") * F.col("size")).alias("_notional"),
+            F.count(F.lit(1)).alias("trades"),
+        )
+        .select(
+            "product_id",
+            F.col("window.start").alias("window_start"),
+            F.col("window.end").alias("window_end"),
+            F.col("_open.price").alias("open"),
+            "high",
+            "low",
+            F.col("_close.price").alias("close"),
+            "volume",
+            (F.col("_notional") / F.col("volume")).alias("vwap"),
+            "trades",
+        )
+    )
+
+
+def run_candles(
+    spark: SparkSession,
+    topic_path: str,
+    output: str,
+    checkpoint: str,
+    trigger: Mapping | None = None,
+    lateness_minutes: int = 10,
+):
+    """Start the candle query: topic stream to an append-only candle table."""
+    candles = candle_stream(stream_topic(spark, topic_path), lateness_minutes)
+    return (
+        candles.writeStream.format("parquet")
+        .option("path", output)
+        .option("checkpointLocation", checkpoint)
+        .outputMode("append")
+        .trigger(**dict(trigger or {"processingTime": "2 seconds"}))
+        .start()
+    )
+
+
 def trade_candles_1m(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-minute candles per product from the Silver trades of the raw topic."""
     return candles_of(silver_trade_dedup(spark, tables_dir))
