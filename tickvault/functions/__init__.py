@@ -6,6 +6,7 @@ from tickvault.functions.jsonobj import (
     parse_wrapped,
     string_field,
     text_field,
+    text_fields,
     variant_field,
     whole_number,
 )
@@ -38,6 +39,7 @@ __all__ = [
     "string_field",
     "strip_space",
     "text_field",
+    "text_fields",
     "utc_date",
     "utf8_bytes",
     "utf8_text",

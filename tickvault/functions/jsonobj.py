@@ -55,6 +55,17 @@ def text_field(wrapped: Column, *names: str) -> Column:
     return F.try_variant_get(wrapped, path(*names), "string")
 
 
+def text_fields(wrapped: Column, names, *parents: str) -> Column:
+    """Several fields of one object as a struct of text, read in one pass.
+
+    Same values as :func:`text_field` for each name (keys match
+    case-sensitively); one cast of the object is much cheaper than one path
+    lookup per field.
+    """
+    shape = "struct<" + ",".join(f"`{n}`:string" for n in names) + ">"
+    return F.try_variant_get(wrapped, path(*parents), shape)
+
+
 def variant_field(wrapped: Column, *names: str) -> Column:
     """A field as a variant (JSON null gives a variant null, absent gives SQL null)."""
     return F.try_variant_get(wrapped, path(*names), "variant")

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickvault.functions.jsonobj import is_single_object, parse_wrapped, text_field, whole_number
+from tickvault.functions.jsonobj import is_single_object, parse_wrapped, text_fields, whole_number
 from tickvault.functions.text import utf8_text
 from tickvault.functions.times import parse_event_time, utc_date
 from tickvault.schemas import BRONZE_COLUMNS, BRONZE_SOURCE, PAYLOAD_TEXT_FIELDS
@@ -74,14 +74,11 @@ def payload_parse(
     staged = df.withColumn("_wrapped", parse_wrapped(text))
     staged = staged.withColumn("is_corrupt", ~is_single_object(text, F.col("_wrapped")))
     good = ~F.col("is_corrupt")
-    fields = {
-        f"{_P}{name}": F.when(good, text_field(F.col("_wrapped"), name))
-        for name in (*PAYLOAD_TEXT_FIELDS, *extra_fields)
-    }
-    fields[f"{_P}sequence"] = F.when(
-        good, whole_number(text_field(F.col("_wrapped"), "sequence"))
-    )
-    return fence(staged.withColumns(fields).drop("_wrapped"))
+    names = (*PAYLOAD_TEXT_FIELDS, *extra_fields, "sequence")
+    staged = staged.withColumn("_fields", F.when(good, text_fields(F.col("_wrapped"), names)))
+    fields = {f"{_P}{name}": F.col("_fields")[name] for name in names if name != "sequence"}
+    fields[f"{_P}sequence"] = whole_number(F.col("_fields")["sequence"])
+    return fence(staged.withColumns(fields).drop("_wrapped", "_fields"))
 
 
 def event_time_text(df: DataFrame) -> Column:

@@ -16,7 +16,7 @@ from tickvault.functions.jsonobj import (
     is_single_object,
     parse_wrapped,
     string_field,
-    text_field,
+    text_fields,
     variant_field,
 )
 from tickvault.functions.numbers import exact_decimal, is_finite, safe_double
@@ -198,10 +198,11 @@ def reject_originals(spark: SparkSession, tables_dir: str) -> DataFrame:
     rejects = _rejects(spark, tables_dir)
     w = F.col("_w")
     with_original = rejects.where(F.col("_object") & is_json_object(variant_field(w, "original")))
-    fields = {name: text_field(w, "original", name) for name in ("trade_id", "schema_version", *REQUIRED_FIELDS)}
-    return with_original.withColumns(
-        {**{f"o_{k}": v for k, v in fields.items()}, "stored_reason": string_field(w, "reason")}
-    ).drop("_w")
+    names = ("trade_id", "schema_version", *REQUIRED_FIELDS)
+    with_fields = with_original.withColumn("_o", text_fields(w, names, "original"))
+    return with_fields.withColumns(
+        {**{f"o_{k}": F.col("_o")[k] for k in names}, "stored_reason": string_field(w, "reason")}
+    ).drop("_w", "_o")
 
 
 def _original_fields() -> dict:
