@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,16 +53,21 @@ def land_batch(
 ) -> None:
     """Land a bounded set of broker records into ``<output_root>/bronze/{trades,trades_dlq}``.
 
-    Repeated capture rows are merged first.  Each table is one write job over
-    the records; the second pass parses again rather than keeping every parsed
-    row on executor disk, which measured slower and ties the job to those disks.
+    Repeated capture rows are merged first.  Every row carries the same
+    processing clock.  The parsed rows are kept on executor disk while both
+    tables are written, so each message is parsed once (measured faster than
+    parsing again for the second table); lost blocks are recomputed.
     """
     if clock is None:
         clock = F.lit(records.sparkSession.range(1).select(F.current_timestamp()).first()[0])
     rows = bronze_rows(distinct_records(records), source_name, clock)
-    good, dlq = split_routes(rows)
-    write_bronze(good, bronze_trades_path(output_root))
-    write_bronze(dlq, bronze_dlq_path(output_root))
+    rows = rows.persist(StorageLevel.DISK_ONLY)
+    try:
+        good, dlq = split_routes(rows)
+        write_bronze(good, bronze_trades_path(output_root))
+        write_bronze(dlq, bronze_dlq_path(output_root))
+    finally:
+        rows.unpersist()
 
 
 def land_stream(
