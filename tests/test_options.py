@@ -18,6 +18,7 @@ def test_source_options_defaults_and_cap():
     }
     capped = kafka_options("broker:9092", "trades.raw", starting_offsets="earliest", max_offsets_per_trigger=500)
     assert capped["maxOffsetsPerTrigger"] == "500" and capped["startingOffsets"] == "earliest"
+    assert kafka_options("b:1", "t", min_partitions=96)["minPartitions"] == "96"
 
 
 @pytest.mark.parametrize("bootstrap, topic", [("", "trades.raw"), ("broker:9092", "")])

@@ -75,13 +75,17 @@ def kafka_options(
     starting_offsets: str = "latest",
     max_offsets_per_trigger: int | None = None,
     fail_on_data_loss: bool = False,
+    min_partitions: int | None = None,
     extra: Mapping[str, str] | None = None,
 ) -> dict[str, str]:
     """Options of the Kafka source used by the landing job.
 
     ``starting_offsets`` is ``latest``, ``earliest`` or a JSON map of per-partition
     offsets; it only applies when the checkpoint is new.  ``fail_on_data_loss``
-    false keeps the stream running when offsets have expired.
+    false keeps the stream running when offsets have expired.  The topic has
+    few partitions and one symbol fills a large share of one of them;
+    ``min_partitions`` splits each partition's offset range over several tasks
+    so the hot partition is read in parallel.
     """
     if not bootstrap or not topic:
         raise ValueError("bootstrap servers and topic are required")
@@ -93,6 +97,8 @@ def kafka_options(
     }
     if max_offsets_per_trigger:
         options["maxOffsetsPerTrigger"] = str(int(max_offsets_per_trigger))
+    if min_partitions:
+        options["minPartitions"] = str(int(min_partitions))
     if extra:
         options.update(extra)
     return options
