@@ -137,3 +137,19 @@ def test_segmented_topic_caps_every_micro_batch(spark, sf001):
     assert sizes and max(sizes) <= cap
     total = spark.read.parquet(f"{sf001}/raw_messages.parquet").count()
     assert sum(sizes) == total == spark.read.parquet(f"{run}/out").count()
+
+
+def test_compaction_copies_only_closed_dates(spark, sf001):
+    import datetime as dt
+
+    root = run_folder(spark, "compaction_closed_test")
+    records = read_topic(spark, f"{sf001}/raw_messages.parquet")
+    landing.land_batch(records, root, clock=F.lit("2025-03-01 12:00:00").cast("timestamp"))
+    landing.land_batch(records.where(F.col("partition") == 0), root,
+                       clock=F.lit("2025-03-02 12:00:00").cast("timestamp"))
+    table = bronze_trades_path(root)
+    plan = compaction.compact_table(spark, table, f"{root}/compacted", before=dt.date(2025, 3, 2))
+    assert list(plan) == ["2025-03-01"]
+    closed = read_bronze(spark, table).where(F.col("ingest_date") < F.lit("2025-03-02").cast("date"))
+    assert read_bronze(spark, f"{root}/compacted").count() == closed.count() > 0
+    assert read_bronze(spark, table).count() > closed.count()

@@ -9,10 +9,9 @@ at the new one, so they see the whole table before or after compaction, never
 a mix.  The old files are left in place for the owner's retention policy;
 compaction never deletes anything it did not write.
 
-A partition still being appended to by a live landing job (today's ingest
-date) can be passed as ``skip_open_date``: it is copied as is, so rows
-committed while compaction runs are neither lost nor doubled once the landing
-job moves on to the next date.
+The landing job only ever appends to the current UTC ingest date.  Run
+compaction on dates before it (``before``): those partitions no longer change,
+so no row committed while compaction runs is lost or doubled.
 """
 
 from __future__ import annotations
@@ -58,15 +57,20 @@ def compact_table(
     table: str,
     compacted: str,
     target_bytes: int = TARGET_FILE_BYTES,
-    skip_open_date: dt.date | None = None,
+    before: dt.date | None = None,
 ) -> dict[str, int]:
     """Write a copy of ``table`` to ``compacted`` with files near ``target_bytes``.
 
-    ``compacted`` must be a new folder.  Returns the number of files planned per
-    ingest date (``skip_open_date`` keeps its file layout).
+    ``compacted`` must be a new folder.  With ``before``, only ingest dates
+    earlier than it are copied (the closed partitions).  Returns the number of
+    files written per ingest date.
     """
     sizes = partition_sizes(spark, table)
-    plan = {day: max(1, math.ceil(size / target_bytes)) for day, size in sizes.items()}
+    plan = {
+        day: max(1, math.ceil(size / target_bytes))
+        for day, size in sizes.items()
+        if before is None or day < before.isoformat()
+    }
     if not plan:
         return {}
     first_file, total = {}, 0
@@ -76,22 +80,16 @@ def compact_table(
     day_text = F.col("ingest_date").cast("string")
     files_per_day = F.create_map(*[x for day, n in plan.items() for x in (F.lit(day), F.lit(n))])
     base_per_day = F.create_map(*[x for day, b in first_file.items() for x in (F.lit(day), F.lit(b))])
-    rows = read_bronze(spark, table)
-    open_day = skip_open_date.isoformat() if skip_open_date else None
-    closed = rows.where(day_text != F.lit(open_day)) if open_day else rows
+    rows = read_bronze(spark, table).where(day_text.isin(list(plan)))
     bucket = F.pmod(F.xxhash64("kafka_topic", "kafka_partition", "kafka_offset"), files_per_day[day_text])
     file_number = base_per_day[day_text] + bucket
     (
-        closed.repartitionByRange(total, file_number)
+        rows.repartitionByRange(total, file_number)
         .select(*BRONZE_COLUMNS)
         .write.mode("errorifexists")
         .partitionBy("ingest_date")
         .parquet(compacted)
     )
-    if open_day:
-        rows.where(day_text == F.lit(open_day)).select(*BRONZE_COLUMNS).write.mode(
-            "append"
-        ).partitionBy("ingest_date").parquet(compacted)
     return plan
 
 
