@@ -164,3 +164,23 @@ def test_reject_revalidation_matches_brute_force(spark, request, scale):
         assert (got[key].recomputed_reason, got[key].stored_reason) == (want, stored), row["value"]
         assert got[key].agrees == (want == stored)
     assert len(got) == len(seen)
+
+
+def test_feed_stream_equals_batch_and_restart_publishes_nothing(spark, sf001):
+    from tickvault.plans import streams
+    from tickvault.session import run_folder
+    from tickvault.sources.captured import read_product_lists
+    from tickvault.sources.products import resolve_products
+    from tickvault.streaming.runner import DRAIN_TRIGGER, await_all
+
+    run = run_folder(spark, "feed_stream_test")
+    products = resolve_products(read_product_lists(spark, f"{sf001}/product_lists.parquet"))
+    clock = F.lit("2025-03-01 00:00:00").cast("timestamp")
+    frames = f"{sf001}/feed_frames.parquet"
+    for _ in range(2):
+        await_all(streams.run_feed_ingest(spark, frames, products, run, f"{run}/ckpt", clock, DRAIN_TRIGGER))
+    streamed = spark.read.parquet(f"{run}/outbox").select(*feed.MESSAGE_COLUMNS)
+    batch, _ = feed.ingest_frames(spark.read.parquet(frames), products, clock=clock)
+    batch = batch.select(*feed.MESSAGE_COLUMNS)
+    assert streamed.count() == batch.count()
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0

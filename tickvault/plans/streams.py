@@ -103,39 +103,55 @@ def topic_batch_scan(spark: SparkSession, tables_dir: str, topic: str = "trades.
 # -- frame feed --------------------------------------------------------------------------------
 
 
-def feed_ingest_stream(
+def run_feed_ingest(
     spark: SparkSession,
-    tables_dir: str,
-    list_name: str = "default",
-    clock: Column | None = None,
-) -> DataFrame:
-    """The frame ingest run over frames arriving as a stream, drained.
+    frames_path: str,
+    products: DataFrame,
+    out_root: str,
+    checkpoint_root: str,
+    clock: Column,
+    trigger: Mapping | None = None,
+):
+    """Start the frame ingest over a frame stream: an outbox query and an undecodable-frames query.
 
-    Messages go to an outbox (the file transport of the two topics) and
-    undecodable frames to their own table, each through a checkpointed sink;
-    a restart on the same checkpoints publishes nothing twice.  The product
-    list is a static table joined to the stream.
+    Messages are appended to ``<out_root>/outbox`` partitioned by topic (the
+    file transport of the two topics), undecodable frames to
+    ``<out_root>/undecodable``; each query has its own checkpoint, so a restart
+    publishes nothing twice.  The product list is a static table joined to the
+    stream.
     """
-    prepare(spark)
-    run = run_folder(spark, "feed_ingest_stream")
-    clock = F.current_timestamp() if clock is None else clock
-    started = spark.range(1).select(clock.cast("timestamp").alias("t")).first()["t"]
-    products = resolve_products(read_product_lists(spark, table_path(tables_dir, PRODUCTS_TABLE)), list_name)
-    frames = stream_frames(spark, table_path(tables_dir, FRAMES_TABLE))
-    messages, undecodable = ingest_frames(frames, products, clock=F.lit(started))
-    outbox = messages.select(*MESSAGE_COLUMNS)
+    frames = stream_frames(spark, frames_path)
+    messages, undecodable = ingest_frames(frames, products, clock=clock)
     queries = []
-    for df, name, parts in ((outbox, "outbox", ("topic",)), (undecodable, "undecodable", ())):
+    for df, name, parts in ((messages.select(*MESSAGE_COLUMNS), "outbox", ("topic",)), (undecodable, "undecodable", ())):
         writer = (
             df.writeStream.format("parquet")
-            .option("path", f"{run}/{name}")
-            .option("checkpointLocation", f"{run}/checkpoints/{name}")
+            .option("path", f"{out_root}/{name}")
+            .option("checkpointLocation", f"{checkpoint_root}/{name}")
             .outputMode("append")
-            .trigger(**DRAIN_TRIGGER)
+            .trigger(**dict(trigger or {"processingTime": "2 seconds"}))
         )
         if parts:
             writer = writer.partitionBy(*parts)
         queries.append(writer.start())
+    return queries
+
+
+def feed_ingest_stream(
+    spark: SparkSession,
+    tables_dir: str,
+    list_name: str = "default",
+    clock: Column | None = None,
+) -> DataFrame:
+    """The frame ingest run over frames arriving as a stream, drained; returns the outbox."""
+    prepare(spark)
+    run = run_folder(spark, "feed_ingest_stream")
+    clock = F.current_timestamp() if clock is None else clock
+    started = spark.range(1).select(clock.cast("timestamp").alias("t")).first()["t"]
+    products = resolve_products(read_product_lists(spark, table_path(tables_dir, PRODUCTS_TABLE)), list_name)
+    queries = run_feed_ingest(
+        spark, table_path(tables_dir, FRAMES_TABLE), products, run, f"{run}/checkpoints", F.lit(started), DRAIN_TRIGGER
+    )
     await_all(queries)
     return spark.read.parquet(f"{run}/outbox").select(*MESSAGE_COLUMNS)
 
