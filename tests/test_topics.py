@@ -153,3 +153,31 @@ def test_compaction_copies_only_closed_dates(spark, sf001):
     closed = read_bronze(spark, table).where(F.col("ingest_date") < F.lit("2025-03-02").cast("date"))
     assert read_bronze(spark, f"{root}/compacted").count() == closed.count() > 0
     assert read_bronze(spark, table).count() > closed.count()
+
+
+def test_feed_messages_land_in_bronze_with_their_values(spark, sf001):
+    run = run_folder(spark, "feed_to_bronze_test")
+    messages = feed.feed_ingest(spark, sf001)
+    valid = {(r.frame_id, r.trade_index): r for r in messages.where(F.col("topic") == "trades.raw").collect()}
+    records = feed.publish_files(spark, messages, "trades.raw", f"{run}/topic")
+    by_position = {(r.partition, r.offset): (r.frame_id, r.trade_index) for r in records.collect()}
+    landing.land_batch(read_topic(spark, f"{run}/topic"), f"{run}/data")
+    landed = landing.read_landed(spark, f"{run}/data").collect()
+    assert len(landed) == len(valid)
+    for row in landed:
+        sent = valid[by_position[(row.kafka_partition, row.kafka_offset)]]
+        assert row.route == "good" and row.symbol == sent.product_id and row.side == sent.side
+        assert float(row.price) == sent.price and float(row.size) == sent.size
+        assert row.event_time is not None
+        assert row.kafka_key == sent.product_id
+
+
+def test_landing_does_not_depend_on_input_partitioning(spark, sf0001):
+    records = read_topic(spark, f"{sf0001}/raw_messages.parquet")
+    clock = F.lit("2025-03-01 00:00:00").cast("timestamp")
+    runs = []
+    for parts in (1, 7):
+        root = run_folder(spark, "partitioning_test")
+        landing.land_batch(records.repartition(parts), root, clock=clock)
+        runs.append(landing.read_landed(spark, root))
+    assert runs[0].exceptAll(runs[1]).count() == 0 and runs[1].exceptAll(runs[0]).count() == 0
