@@ -68,7 +68,7 @@ def topic_stream_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rate_limited_scan(
-    spark: SparkSession, tables_dir: str, cap: int | None = 1000
+    spark: SparkSession, tables_dir: str, cap: int | None = 5000
 ) -> DataFrame:
     """The raw topic read as a stream taking at most ``cap`` records per micro-batch, drained.
 
