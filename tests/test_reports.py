@@ -209,3 +209,19 @@ def test_candle_stream_emits_closed_minutes_once(spark, sf001):
         b = batch[(c.product_id, c.window_start)]
         assert (c.trades, c.high, c.low) == (b.trades, b.high, b.low)
         assert abs(c.volume - b.volume) <= 1e-9 * max(1.0, b.volume)
+
+
+def test_merged_snapshot_keeps_the_view(spark, sf0001):
+    from tickvault.session import run_folder
+    from tickvault.streaming.incremental import finished_snapshots, merge_parts, read_parts
+    from tickvault.streaming.runner import DRAIN_TRIGGER, await_all
+
+    run = run_folder(spark, "silver_merge_test")
+    topic = f"{sf0001}/raw_messages.parquet"
+    await_all([streams.run_silver(spark, topic, f"{run}/parts", f"{run}/ckpt", DRAIN_TRIGGER)])
+    schema = streams.SILVER_PART
+    before = streams.silver_view(read_parts(spark, f"{run}/parts", schema)).collect()
+    through = merge_parts(spark, f"{run}/parts", schema, streams.silver_merge)
+    assert through is not None and through in finished_snapshots(spark, f"{run}/parts")
+    after = streams.silver_view(read_parts(spark, f"{run}/parts", schema)).collect()
+    assert sorted(map(tuple, after), key=repr) == sorted(map(tuple, before), key=repr)

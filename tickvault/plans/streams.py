@@ -158,7 +158,7 @@ def feed_ingest_stream(
 
 # -- Silver trades -----------------------------------------------------------------------------
 
-_SILVER_PART = (
+SILVER_PART = (
     "product_id string, trade_key string, kept struct<kafka_timestamp:timestamp,"
     "kafka_partition:int,kafka_offset:bigint,trade_id:string,event_time:timestamp,"
     "price:double,size:double,side:string>, copies bigint"
@@ -214,11 +214,16 @@ def silver_part(batch: DataFrame) -> DataFrame:
     )
 
 
+def silver_merge(parts: DataFrame) -> DataFrame:
+    """Silver parts folded per exchange trade (same schema as one part)."""
+    return parts.groupBy("product_id", "trade_key").agg(
+        F.min("kept").alias("kept"), F.sum("copies").cast("bigint").alias("copies")
+    )
+
+
 def silver_view(parts: DataFrame) -> DataFrame:
     """Silver trades: per exchange trade the earliest-arriving record and the number of copies."""
-    merged = parts.groupBy("product_id", "trade_key").agg(
-        F.min("kept").alias("kept"), F.sum("copies").alias("copies")
-    )
+    merged = silver_merge(parts)
     return merged.select(
         "product_id",
         F.col("kept.trade_id").alias("trade_id"),
@@ -252,7 +257,7 @@ def silver_trade_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = run_folder(spark, "silver_trade_dedup")
     query = run_silver(spark, table_path(tables_dir, RAW_TABLE), f"{run}/parts", f"{run}/checkpoint", DRAIN_TRIGGER)
     await_all([query])
-    return silver_view(read_parts(spark, f"{run}/parts", _SILVER_PART))
+    return silver_view(read_parts(spark, f"{run}/parts", SILVER_PART))
 
 
 def candles_of(trades: DataFrame, lateness_minutes: int = 10) -> DataFrame:
@@ -382,7 +387,7 @@ def trade_candles_1m(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- latest ticker quote -----------------------------------------------------------------------
 
-_QUOTE_PART = (
+QUOTE_PART = (
     "product_id string, rank struct<event_time:timestamp,kafka_timestamp:timestamp,"
     "kafka_partition:int,kafka_offset:bigint>, price string, best_bid string, "
     "best_ask string, sequence bigint"
@@ -423,7 +428,7 @@ def latest_ticker_quote(spark: SparkSession, tables_dir: str) -> DataFrame:
     stream = ticker_records(stream_topic(spark, table_path(tables_dir, RAW_TABLE)))
     query = start_incremental(stream, latest_quotes, f"{run}/parts", f"{run}/checkpoint", DRAIN_TRIGGER)
     await_all([query])
-    table = latest_quotes(read_parts(spark, f"{run}/parts", _QUOTE_PART).drop("batch_id"))
+    table = latest_quotes(read_parts(spark, f"{run}/parts", QUOTE_PART).drop("batch_id"))
     return table.select(
         "product_id",
         F.col("rank.event_time").alias("event_time"),
@@ -438,7 +443,7 @@ def latest_ticker_quote(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- hourly arrival volume ---------------------------------------------------------------------
 
-_VOLUME_PART = (
+VOLUME_PART = (
     "window_start timestamp, partition int, messages bigint, corrupt bigint, "
     "null_keys bigint, value_bytes bigint"
 )
@@ -470,4 +475,4 @@ def arrival_volume_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = distinct_record_stream(stream_topic(spark, table_path(tables_dir, RAW_TABLE)))
     query = start_incremental(records, arrival_part, f"{run}/parts", f"{run}/checkpoint", DRAIN_TRIGGER)
     await_all([query])
-    return arrival_volume_view(read_parts(spark, f"{run}/parts", _VOLUME_PART))
+    return arrival_volume_view(read_parts(spark, f"{run}/parts", VOLUME_PART))

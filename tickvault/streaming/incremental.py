@@ -8,7 +8,10 @@ finished attempt per batch id, so an interrupted attempt is never seen and a
 part is never counted twice.  Nothing is overwritten or deleted.
 
 Readers merge the parts (sums, minimums, latest values), which is exact for
-aggregates that combine associatively.  The only streaming state is what the
+aggregates that combine associatively.  :func:`merge_parts` folds all parts
+up to a batch id into one snapshot (``merged_through=<n>``); readers then take
+the newest snapshot plus the parts after it, so reading stays bounded however
+long the stream runs.  Old parts are left for the owner's retention policy.  The only streaming state is what the
 caller's stream keeps (for example record deduplication bounded by a
 watermark).
 """
@@ -70,16 +73,56 @@ def start_incremental(
     )
 
 
+def finished_snapshots(spark: SparkSession, parts_path: str) -> dict[int, str]:
+    """Batch id a snapshot covers -> folder of its one finished attempt."""
+    fs, jvm = _filesystem(spark, parts_path)
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{parts_path}/merged_through=*/attempt=*/_SUCCESS")
+    found: dict[int, str] = {}
+    for status in fs.globStatus(pattern) or []:
+        attempt = status.getPath().getParent()
+        through = int(attempt.getParent().getName().split("=", 1)[1])
+        current = found.get(through)
+        if current is None or attempt.toString() < current:
+            found[through] = attempt.toString()
+    return found
+
+
 def read_parts(spark: SparkSession, parts_path: str, schema: str) -> DataFrame:
-    """All finished parts, one attempt per batch, with their ``batch_id``."""
-    parts = finished_parts(spark, parts_path)
-    if not parts:
+    """The newest snapshot and every finished part after it, with their ``batch_id``.
+
+    Snapshot rows carry the batch id the snapshot covers.
+    """
+    snapshots = finished_snapshots(spark, parts_path)
+    through = max(snapshots) if snapshots else -1
+    folders = [snapshots[through]] if snapshots else []
+    folders += [folder for batch, folder in sorted(finished_parts(spark, parts_path).items()) if batch > through]
+    if not folders:
         return spark.createDataFrame([], f"{schema}, batch_id bigint")
-    return (
-        spark.read.schema(schema)
-        .parquet(*parts.values())
-        .withColumn("batch_id", F.regexp_extract(F.col("_metadata.file_path"), r"batch_id=(\d+)", 1).cast("bigint"))
-    )
+    batch = F.regexp_extract(F.col("_metadata.file_path"), r"(?:batch_id|merged_through)=(\d+)", 1)
+    return spark.read.schema(schema).parquet(*folders).withColumn("batch_id", batch.cast("bigint"))
+
+
+def merge_parts(
+    spark: SparkSession,
+    parts_path: str,
+    schema: str,
+    combine: Callable[[DataFrame], DataFrame],
+) -> int | None:
+    """Fold everything readable now into one snapshot; returns the batch id it covers.
+
+    ``combine`` must map rows of the part schema to rows of the same schema
+    (the same merge the readers apply).  Runs beside the stream: parts finished
+    later are read after the snapshot.
+    """
+    parts = read_parts(spark, parts_path, schema)
+    through = parts.agg(F.max("batch_id")).first()[0]
+    if through is None:
+        return None
+    target = f"{parts_path}/merged_through={through}/attempt={uuid.uuid4().hex}"
+    combine(parts.where(F.col("batch_id") <= through).drop("batch_id")).write.mode(
+        "errorifexists"
+    ).parquet(target)
+    return int(through)
 
 
 def latest_by(parts: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
