@@ -22,18 +22,23 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
             raise error
 
 
-def await_any(spark: SparkSession, queries: Sequence[StreamingQuery]) -> None:
-    """Return as soon as one of ``queries`` ends; stop the others."""
+def await_any(spark: SparkSession, queries: Sequence[StreamingQuery], poll_seconds: float = 1.0) -> None:
+    """Return as soon as one of ``queries`` ends; stop the others.
+
+    Only these queries are watched: other queries of the session that ended
+    earlier do not count.
+    """
     try:
-        spark.streams.awaitAnyTermination()
+        while all(query.isActive for query in queries):
+            queries[0].awaitTermination(poll_seconds)
     finally:
         for query in queries:
             if query.isActive:
                 query.stop()
-        for query in queries:
-            error = query.exception()
-            if error is not None:
-                raise error
+    for query in queries:
+        error = query.exception()
+        if error is not None:
+            raise error
 
 
 def run_fanout(
