@@ -14,12 +14,18 @@ DRAIN_TRIGGER = {"availableNow": True}
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:
-    """Wait until every query has stopped; raise the first failure."""
-    for query in queries:
-        query.awaitTermination()
-        error = query.exception()
-        if error is not None:
-            raise error
+    """Wait until every query has stopped; on a failure stop the others and raise it."""
+    try:
+        for query in queries:
+            query.awaitTermination()
+            error = query.exception()
+            if error is not None:
+                raise error
+    except BaseException:
+        for query in queries:
+            if query.isActive:
+                query.stop()
+        raise
 
 
 def await_any(spark: SparkSession, queries: Sequence[StreamingQuery], poll_seconds: float = 1.0) -> None:
