@@ -31,7 +31,12 @@ from tickvault.sinks.bronze import (
     write_bronze,
 )
 from tickvault.sources.topic import from_start_offsets, read_topic, stream_topic
-from tickvault.streaming.runner import DRAIN_TRIGGER, LIVE_TRIGGER, run_fanout
+from tickvault.streaming.runner import (
+    DRAIN_TRIGGER,
+    LIVE_TRIGGER,
+    run_fanout,
+    starting_with_state_partitions,
+)
 
 RAW_TABLE = "raw_messages"
 
@@ -77,30 +82,34 @@ def land_stream(
     source_name: str = BRONZE_SOURCE,
     trigger: Mapping | None = None,
     dedup_horizon: str = "1 hour",
+    state_partitions: int | None = None,
 ):
     """Start the good and dead-letter landing queries over one record stream.
 
     Each query has its own checkpoint under ``checkpoint_root`` and its own
     processing clock; a restart on the same checkpoints skips committed records.
-    Returns the two started queries.
+    ``state_partitions`` sets the deduplication state partitions of a new
+    checkpoint (default: :func:`default_state_partitions`).  Returns the two
+    started queries.
     """
     records = distinct_record_stream(records, horizon=dedup_horizon)
     good, dlq = split_routes(bronze_rows(records, source_name))
     trigger = dict(trigger or LIVE_TRIGGER)
-    return [
-        start_bronze_stream(
-            good,
-            bronze_trades_path(output_root),
-            bronze_checkpoint(checkpoint_root, "trades"),
-            trigger,
-        ),
-        start_bronze_stream(
-            dlq,
-            bronze_dlq_path(output_root),
-            bronze_checkpoint(checkpoint_root, "trades_dlq"),
-            trigger,
-        ),
-    ]
+    with starting_with_state_partitions(records.sparkSession, state_partitions):
+        return [
+            start_bronze_stream(
+                good,
+                bronze_trades_path(output_root),
+                bronze_checkpoint(checkpoint_root, "trades"),
+                trigger,
+            ),
+            start_bronze_stream(
+                dlq,
+                bronze_dlq_path(output_root),
+                bronze_checkpoint(checkpoint_root, "trades_dlq"),
+                trigger,
+            ),
+        ]
 
 
 def drain_landing(

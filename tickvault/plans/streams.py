@@ -30,7 +30,7 @@ from tickvault.sources.captured import read_product_lists, stream_frames
 from tickvault.sources.products import resolve_products
 from tickvault.sources.topic import as_text, read_topic, stream_topic
 from tickvault.streaming.incremental import latest_by, read_parts, start_incremental
-from tickvault.streaming.runner import DRAIN_TRIGGER, await_all
+from tickvault.streaming.runner import DRAIN_TRIGGER, await_all, starting_with_state_partitions
 
 RAW_TABLE = "raw_messages"
 
@@ -370,14 +370,15 @@ def run_candles(
 ):
     """Start the candle query: topic stream to an append-only candle table."""
     candles = candle_stream(stream_topic(spark, topic_path), lateness_minutes)
-    return (
-        candles.writeStream.format("parquet")
-        .option("path", output)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(**dict(trigger or {"processingTime": "2 seconds"}))
-        .start()
-    )
+    with starting_with_state_partitions(spark):
+        return (
+            candles.writeStream.format("parquet")
+            .option("path", output)
+            .option("checkpointLocation", checkpoint)
+            .outputMode("append")
+            .trigger(**dict(trigger or {"processingTime": "2 seconds"}))
+            .start()
+        )
 
 
 def trade_candles_1m(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,6 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickvault.streaming.runner import starting_with_state_partitions
+
 
 def _filesystem(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -53,8 +55,13 @@ def start_incremental(
     parts_path: str,
     checkpoint: str,
     trigger: Mapping | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Reduce every micro-batch with ``reduce_batch`` and store it as one part."""
+    """Reduce every micro-batch with ``reduce_batch`` and store it as one part.
+
+    ``state_partitions`` sets the state partitions of the stream's own stateful
+    steps for a new checkpoint (default: the runner's default).
+    """
 
     def write_part(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -65,12 +72,13 @@ def start_incremental(
         target = f"{parts_path}/batch_id={batch_id}/attempt={uuid.uuid4().hex}"
         reduce_batch(batch).write.mode("errorifexists").parquet(target)
 
-    return (
-        stream.writeStream.foreachBatch(write_part)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**dict(trigger or {"processingTime": "2 seconds"}))
-        .start()
-    )
+    with starting_with_state_partitions(stream.sparkSession, state_partitions):
+        return (
+            stream.writeStream.foreachBatch(write_part)
+            .option("checkpointLocation", checkpoint)
+            .trigger(**dict(trigger or {"processingTime": "2 seconds"}))
+            .start()
+        )
 
 
 def finished_snapshots(spark: SparkSession, parts_path: str) -> dict[int, str]:

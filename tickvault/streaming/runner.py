@@ -2,11 +2,39 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+def default_state_partitions(spark: SparkSession) -> int:
+    """State partitions for a new streaming query: the session's shuffle partitions, at most one per core.
+
+    The number is fixed in the checkpoint when the query first starts; more
+    partitions than cores only adds per-partition state-store overhead.
+    """
+    return max(1, min(int(spark.conf.get(_SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism))
+
+
+@contextmanager
+def starting_with_state_partitions(spark: SparkSession, partitions: int | None = None) -> Iterator[None]:
+    """Start streaming queries inside this block with ``partitions`` state partitions.
+
+    A query copies the session settings when it starts, so the session's own
+    value is restored on leaving the block without affecting started queries.
+    """
+    previous = spark.conf.get(_SHUFFLE_PARTITIONS)
+    spark.conf.set(_SHUFFLE_PARTITIONS, str(partitions or default_state_partitions(spark)))
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, previous)
+
+
 #: Trigger of the landing queries: a micro-batch every 2 seconds.
 LIVE_TRIGGER = {"processingTime": "2 seconds"}
 #: Trigger that processes everything available, in bounded batches, then stops.
