@@ -44,3 +44,14 @@ def test_fanout_drain_waits_for_both(spark, sf0001):
     run_fanout(spark, queries, drain=True)
     total = spark.read.parquet(f"{sf0001}/raw_messages.parquet").count()
     assert spark.read.parquet(f"{run}/a").count() == spark.read.parquet(f"{run}/b").count() == total
+
+
+def test_state_partitions_are_set_only_while_starting(spark):
+    from tickvault.streaming.runner import default_state_partitions, starting_with_state_partitions
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    expected = min(int(before), spark.sparkContext.defaultParallelism)
+    assert default_state_partitions(spark) == expected
+    with starting_with_state_partitions(spark, 3):
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
