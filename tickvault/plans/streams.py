@@ -18,7 +18,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickvault.functions.jsonobj import is_single_object, parse_wrapped
 from tickvault.functions.numbers import is_finite, safe_double
+from tickvault.functions.text import utf8_text
 from tickvault.functions.times import hour_start, minute_start, parse_event_time
 from tickvault.operators import bronze as B
 from tickvault.operators.dedup import distinct_record_stream
@@ -452,8 +454,8 @@ VOLUME_PART = (
 
 def arrival_part(batch: DataFrame) -> DataFrame:
     """One micro-batch of records counted per broker hour and partition."""
-    flagged = batch.withColumn("raw_json", F.make_valid_utf8(F.col("value").cast("string")))
-    flagged = B.payload_parse(flagged)
+    text = utf8_text(F.col("value"))
+    flagged = batch.withColumn("is_corrupt", ~is_single_object(text, parse_wrapped(text)))
     return flagged.groupBy(hour_start(F.col("timestamp")).alias("window_start"), "partition").agg(
         F.count(F.lit(1)).alias("messages"),
         F.count(F.when(F.col("is_corrupt"), F.lit(1))).alias("corrupt"),
