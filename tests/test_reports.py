@@ -225,3 +225,95 @@ def test_merged_snapshot_keeps_the_view(spark, sf0001):
     assert through is not None and through in finished_snapshots(spark, f"{run}/parts")
     after = streams.silver_view(read_parts(spark, f"{run}/parts", schema)).collect()
     assert sorted(map(tuple, after), key=repr) == sorted(map(tuple, before), key=repr)
+
+
+def _captured_records(tables_dir):
+    records = {}
+    for name in ("raw_messages", "reject_messages"):
+        for row in brute.table_rows(tables_dir, name):
+            records.setdefault((row["topic"], row["partition"], row["offset"]), row)
+    return records
+
+
+@pytest.mark.parametrize("scale", ["sf001", "odd"])
+def test_retry_duplicates_match_brute_force(spark, request, scale):
+    from tickvault.plans import audits
+
+    tables_dir = request.getfixturevalue(scale)
+    groups = defaultdict(list)
+    for (topic, partition, offset), row in _captured_records(tables_dir).items():
+        if brute.json_object(brute.decode(row["value"])) is None:
+            continue
+        groups[(topic, row["key"], row["value"])].append((partition, offset))
+    expected = set()
+    for (topic, _, _), places in groups.items():
+        if len(places) >= 2:
+            places.sort()
+            expected.add((topic, places[0][0], places[0][1], len(places), tuple(o for _, o in places)))
+    got = {
+        (r.topic, r.partition, r.first_offset, r.copies, tuple(r.offsets))
+        for r in audits.retry_duplicate_report(spark, tables_dir).collect()
+    }
+    assert got == expected
+
+
+@pytest.mark.parametrize("scale", ["sf001", "odd"])
+def test_reject_reason_summary_matches_brute_force(spark, request, scale):
+    tables_dir = request.getfixturevalue(scale)
+    groups = defaultdict(list)
+    for (topic, _, _), row in _captured_records(tables_dir).items():
+        if topic != "trades.raw.dlq":
+            continue
+        obj = brute.json_object(brute.decode(row["value"])) or {}
+        reason = obj.get("reason") if isinstance(obj.get("reason"), str) else None
+        original = obj.get("original") if isinstance(obj.get("original"), dict) else {}
+        product = original.get("product_id") if isinstance(original.get("product_id"), str) else None
+        groups[(reason, product)].append(row["timestamp"])
+    got = {(r.reason, r.product_id): r for r in reports.reject_reason_summary(spark, tables_dir).collect()}
+    assert set(got) == set(groups)
+    for key, times in groups.items():
+        row = got[key]
+        assert (row.rejects, row.first_seen, row.last_seen) == (len(times), _naive(min(times)), _naive(max(times)))
+
+
+def test_late_arrival_report_matches_brute_force(spark, odd):
+    days = defaultdict(lambda: [0, 0, 0, 0, None])
+    for r in brute.landed_records(odd):
+        if r["route"] != "good":
+            continue
+        arrival = r["kafka_timestamp"].astimezone(UTC).date()
+        d = days[arrival]
+        d[0] += 1
+        et = r["event_time"]
+        if et is None:
+            continue
+        lag = ((r["kafka_timestamp"] - et) // dt.timedelta(microseconds=1)) / 1e6
+        d[1] += 1
+        d[2] += lag > 3600
+        d[3] += et.date() != arrival
+        d[4] = lag if d[4] is None else max(d[4], lag)
+    got = {r.arrival_date: r for r in reports.late_arrival_report(spark, odd).collect()}
+    assert set(got) == set(days)
+    for day, (messages, timed, late, other, max_lag) in days.items():
+        row = got[day]
+        assert (row.messages, row.timed, row.late, row.other_day) == (messages, timed, late, other)
+        assert (row.max_lag_seconds is None) == (max_lag is None)
+        if max_lag is not None:
+            assert abs(row.max_lag_seconds - max_lag) < 1e-6
+
+
+def test_delivery_latency_quantiles_within_rank_error(spark, sf001):
+    from tickvault.plans import audits
+
+    latencies = defaultdict(list)
+    for send in brute.table_rows(sf001, "send_log"):
+        if send["outcome"] == "delivered" and send["acked_at"] is not None:
+            latencies[(send["topic"], send["producer_id"])].append(
+                ((send["acked_at"] - send["sent_at"]) // dt.timedelta(microseconds=1)) / 1000.0
+            )
+    got = audits.delivery_latency_quantiles(spark, sf001).collect()
+    assert {(r.topic, r.producer_id) for r in got} == set(latencies)
+    for row in got:
+        values = latencies[(row.topic, row.producer_id)]
+        assert row.sends == len(values)
+        assert _rank_ok(values, 0.5, row.p50) and _rank_ok(values, 0.99, row.p99)
