@@ -169,3 +169,26 @@ def test_split_parses_each_message_once(spark, sf0001):
     plan = bronze_views.corrupt_split(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("parseJson(concat([") == 2  # one per output branch
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+@pytest.mark.parametrize("scale", ["sf001", "odd"])
+def test_envelope_text_matches_utf8_replacement(spark, request, scale):
+    tables_dir = request.getfixturevalue(scale)
+    got = {}
+    for r in bronze_views.envelope_project(spark, tables_dir).collect():
+        got.setdefault((r.kafka_partition, r.kafka_offset), set()).add((r.kafka_key, r.raw_json))
+    for row in brute.table_rows(tables_dir, "raw_messages"):
+        want = (brute.decode(row["key"]), brute.decode(row["value"]))
+        assert want in got[(row["partition"], row["offset"])], row["value"]
+
+
+# Made-up byte strings with invalid UTF-8 sequences of several kinds.
+BAD_BYTES = [b"a\xffb", b"\xe3\x83", b"\xc3", b"\xed\xa0\x80x", b"\xf0\x9f\x98", b"\x80\x80", b"ok \xc3\x9f"]
+
+
+def test_utf8_replacement_of_invalid_sequences(spark):
+    from tickvault.functions.text import utf8_text
+
+    df = spark.createDataFrame([(bytearray(b),) for b in BAD_BYTES], "b binary")
+    got = [r.t for r in df.select(utf8_text(F.col("b")).alias("t")).collect()]
+    assert got == [b.decode("utf-8", "replace") for b in BAD_BYTES]
