@@ -13,14 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickvault.functions.jsonobj import (
-    is_json_object,
-    is_single_object,
-    parse_wrapped,
-    path,
-    string_field,
-    variant_field,
-)
+from tickvault.functions.jsonobj import is_json_object, is_single_object, parse_wrapped, path
 from tickvault.functions.numbers import safe_double
 from tickvault.functions.times import default_time_text, iso_utc_text
 from tickvault.operators.bronze import fence
@@ -34,13 +27,13 @@ TRADE_FRAME_TYPE = "market_trades"
 TRADE_ELEMENT_FIELDS = ("trade_id", "price", "size", "side", "time")
 
 
-def _trades_well_formed(wrapped: Column) -> Column:
-    trades = variant_field(wrapped, "trades")
-    elements = F.try_variant_get(trades, "$", "array<variant>")
-    element_ok = F.forall(
-        elements, lambda e: e.isNull() | F.is_variant_null(e) | is_json_object(e)
-    )
-    return trades.isNull() | F.is_variant_null(trades) | (elements.isNotNull() & element_ok)
+#: Top-level frame keys, read in one pass as variants.
+_FRAME_KEYS = "struct<type:variant,product_id:variant,trades:variant>"
+
+
+def _string_value(value: Column) -> Column:
+    """The text of a variant holding a JSON string; null for any other value."""
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
 
 
 def frame_decode(frames: DataFrame, payload_col: str = "payload") -> DataFrame:
@@ -55,18 +48,24 @@ def frame_decode(frames: DataFrame, payload_col: str = "payload") -> DataFrame:
     """
     text = F.col(payload_col)
     staged = frames.withColumn("_wrapped", parse_wrapped(text))
-    w = F.col("_wrapped")
+    staged = staged.withColumn("_top", F.try_variant_get(F.col("_wrapped"), path(), _FRAME_KEYS))
+    trades = F.col("_top.trades")
+    staged = staged.withColumn("_elements", F.try_variant_get(trades, "$", "array<variant>"))
+    elements = F.col("_elements")
+    element_ok = F.forall(elements, lambda e: e.isNull() | F.is_variant_null(e) | is_json_object(e))
+    well_formed = trades.isNull() | F.is_variant_null(trades) | (elements.isNotNull() & element_ok)
     staged = staged.withColumn(
-        "decoded", is_single_object(text, w) & F.coalesce(_trades_well_formed(w), F.lit(False))
+        "decoded",
+        is_single_object(text, F.col("_wrapped")) & F.coalesce(well_formed, F.lit(False)),
     )
     ok = F.col("decoded")
     decoded = staged.withColumns(
         {
-            "frame_type": F.when(ok, string_field(w, "type")),
-            "product_id": F.when(ok, string_field(w, "product_id")),
-            "trades": F.when(ok, F.try_variant_get(w, path("trades"), "array<variant>")),
+            "frame_type": F.when(ok, _string_value(F.col("_top.type"))),
+            "product_id": F.when(ok, _string_value(F.col("_top.product_id"))),
+            "trades": F.when(ok, elements),
         }
-    ).drop("_wrapped")
+    ).drop("_wrapped", "_top", "_elements")
     return fence(decoded)
 
 
