@@ -317,3 +317,31 @@ def test_delivery_latency_quantiles_within_rank_error(spark, sf001):
         values = latencies[(row.topic, row.producer_id)]
         assert row.sends == len(values)
         assert _rank_ok(values, 0.5, row.p50) and _rank_ok(values, 0.99, row.p99)
+
+
+def test_quote_spread_hourly_matches_brute_force(spark, sf001):
+    groups = defaultdict(lambda: [0, []])
+    for r in brute.landed_records(sf001):
+        f = r["fields"]
+        pid = brute.as_text(f.get("product_id"))
+        if r["route"] != "good" or brute.as_text(f.get("type")) != "ticker" or not pid:
+            continue
+        hour = r["kafka_timestamp"].astimezone(UTC).replace(minute=0, second=0, microsecond=0, tzinfo=None)
+        g = groups[(pid, hour)]
+        g[0] += 1
+        bid = brute.safe_float(brute.as_text(f.get("best_bid")))
+        ask = brute.safe_float(brute.as_text(f.get("best_ask")))
+        if bid is not None and ask is not None:
+            mid = (bid + ask) / 2
+            if abs(bid) != float("inf") and abs(ask) != float("inf") and bid == bid and ask == ask and mid > 0:
+                g[1].append((ask - bid) / mid)
+    got = {(r.product_id, r.hour_start): r for r in reports.quote_spread_hourly(spark, sf001).collect()}
+    assert set(got) == set(groups)
+    for key, (quotes, spreads) in groups.items():
+        row = got[key]
+        assert (row.quotes, row.priced_quotes) == (quotes, len(spreads))
+        if spreads:
+            assert abs(row.mean_spread - sum(spreads) / len(spreads)) < 1e-12
+            assert abs(row.max_spread - max(spreads)) < 1e-12
+        else:
+            assert row.mean_spread is None and row.max_spread is None

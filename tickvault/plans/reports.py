@@ -21,7 +21,7 @@ from tickvault.functions.jsonobj import (
 )
 from tickvault.functions.numbers import exact_decimal, is_finite, safe_double
 from tickvault.functions.text import utf8_text
-from tickvault.functions.times import millis_between, utc_date
+from tickvault.functions.times import hour_start, millis_between, utc_date
 from tickvault.operators import bronze as B
 from tickvault.operators import feed as FD
 from tickvault.operators.dedup import distinct_records
@@ -313,3 +313,32 @@ def trade_route(spark: SparkSession, tables_dir: str) -> DataFrame:
         trade_reason({name: F.col(name) for name in TRADE_FIELDS}, as_text=False).alias("reason"),
     )
     return originals.unionByName(feed).withColumn("route", route(F.col("reason")))
+
+
+def quote_spread_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product and UTC hour of arrival: ticker quotes and their bid-ask spread relative to the mid price.
+
+    Uses one row per ticker record (not corrupt, non-empty product).  A quote
+    counts towards the spread figures when best bid and best ask read as finite
+    numbers with a positive mid price; ``mean_spread`` and ``max_spread`` are
+    (ask - bid) / mid over those quotes, null when there are none.
+    """
+    tickers = _payloads(spark, tables_dir).where(
+        ~F.col("is_corrupt") & (F.col("p_type") == "ticker") & (F.col("p_product_id") != "")
+    )
+    bid, ask = safe_double(F.col("p_best_bid")), safe_double(F.col("p_best_ask"))
+    mid = (bid + ask) / F.lit(2.0)
+    usable = is_finite(bid) & is_finite(ask) & (mid > 0)
+    spread = F.when(usable, (ask - bid) / mid)
+    return (
+        tickers.groupBy(
+            F.col("p_product_id").alias("product_id"),
+            hour_start(F.col("kafka_timestamp")).alias("hour_start"),
+        )
+        .agg(
+            F.count(F.lit(1)).alias("quotes"),
+            F.count(spread).alias("priced_quotes"),
+            F.avg(spread).alias("mean_spread"),
+            F.max(spread).alias("max_spread"),
+        )
+    )
