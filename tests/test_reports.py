@@ -345,3 +345,23 @@ def test_quote_spread_hourly_matches_brute_force(spark, sf001):
             assert abs(row.max_spread - max(spreads)) < 1e-12
         else:
             assert row.mean_spread is None and row.max_spread is None
+
+
+def test_candle_gaps_are_the_empty_minutes(spark, sf001):
+    candles = streams.trade_candles_1m(spark, sf001).collect()
+    minutes = defaultdict(set)
+    for c in candles:
+        minutes[c.product_id].add(c.window_start)
+    gaps = streams.candle_gaps(spark, sf001).collect()
+    empty = defaultdict(set)
+    for g in gaps:
+        assert g.minutes == (g.gap_end - g.gap_start) // dt.timedelta(minutes=1) + 1
+        t = g.gap_start
+        while t <= g.gap_end:
+            empty[g.product_id].add(t)
+            t += dt.timedelta(minutes=1)
+    for product, present in minutes.items():
+        first, last = min(present), max(present)
+        span = (last - first) // dt.timedelta(minutes=1) + 1
+        assert not (empty[product] & present)
+        assert len(empty[product]) + len(present) == span

@@ -8,7 +8,7 @@ no task receives a whole partition's rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickvault.functions.times import millis_between
@@ -16,6 +16,7 @@ from tickvault.functions.jsonobj import is_single_object, parse_wrapped
 from tickvault.functions.text import utf8_bytes, utf8_text
 from tickvault.operators.bronze import fence
 from tickvault.operators.dedup import distinct_records, repeated_rows
+from tickvault.operators.gaps import missing_runs
 from tickvault.operators.joins import checked_join
 from tickvault.session import prepare, table_path
 from tickvault.sources.captured import read_send_log
@@ -59,44 +60,8 @@ def delivery_audit_of(records: DataFrame) -> DataFrame:
 
 
 def offset_gaps_of(records: DataFrame, block: int = GAP_BLOCK) -> DataFrame:
-    """Maximal runs of missing offsets inside each partition's observed range.
-
-    Offsets are cut into blocks of ``block`` offsets.  Gaps inside a block come
-    from ordering that block's offsets (at most ``block`` rows per window
-    partition); gaps between blocks come from the per-block first and last
-    offsets, a table ``block`` times smaller than the input.
-    """
-    offsets = records.select("topic", "partition", "offset").distinct().withColumn(
-        "block", F.floor(F.col("offset") / F.lit(block))
-    )
-    in_block = Window.partitionBy("topic", "partition", "block").orderBy("offset")
-    inner = (
-        offsets.withColumn("next", F.lead("offset").over(in_block))
-        .where(F.col("next") - F.col("offset") > 1)
-        .select(
-            "topic",
-            "partition",
-            (F.col("offset") + 1).alias("gap_start"),
-            (F.col("next") - 1).alias("gap_end"),
-        )
-    )
-    blocks = offsets.groupBy("topic", "partition", "block").agg(
-        F.min("offset").alias("lo"), F.max("offset").alias("hi")
-    )
-    across = Window.partitionBy("topic", "partition").orderBy("block")
-    between = (
-        blocks.withColumn("next_lo", F.lead("lo").over(across))
-        .where(F.col("next_lo") - F.col("hi") > 1)
-        .select(
-            "topic",
-            "partition",
-            (F.col("hi") + 1).alias("gap_start"),
-            (F.col("next_lo") - 1).alias("gap_end"),
-        )
-    )
-    return inner.unionByName(between).withColumn(
-        "gap_size", F.col("gap_end") - F.col("gap_start") + 1
-    )
+    """Maximal runs of missing offsets inside each partition's observed range."""
+    return missing_runs(records, ["topic", "partition"], "offset", block)
 
 
 def delivery_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,6 +24,7 @@ from tickvault.functions.text import utf8_text
 from tickvault.functions.times import hour_start, minute_start, parse_event_time
 from tickvault.operators import bronze as B
 from tickvault.operators.dedup import distinct_record_stream
+from tickvault.operators.gaps import missing_runs
 from tickvault.plans.feed import FRAMES_TABLE, MESSAGE_COLUMNS, PRODUCTS_TABLE, ingest_frames
 from tickvault.schemas import TOPIC_RECORD
 from tickvault.session import prepare, run_folder, table_path
@@ -383,6 +384,24 @@ def run_candles(
         )
 
 
+def candle_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product, each run of minutes without a trade inside its span of one-minute candles.
+
+    ``gap_start`` and ``gap_end`` are the first and last empty minute, ``minutes``
+    the run's length.
+    """
+    candles = trade_candles_1m(spark, tables_dir).select(
+        "product_id", (F.unix_micros("window_start") / F.lit(60_000_000)).cast("bigint").alias("minute")
+    )
+    runs = missing_runs(candles, ["product_id"], "minute")
+    return runs.select(
+        "product_id",
+        F.timestamp_micros(F.col("gap_start") * F.lit(60_000_000)).alias("gap_start"),
+        F.timestamp_micros(F.col("gap_end") * F.lit(60_000_000)).alias("gap_end"),
+        F.col("gap_size").alias("minutes"),
+    )
+
+
 def trade_candles_1m(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-minute candles per product from the Silver trades of the raw topic."""
     return candles_of(silver_trade_dedup(spark, tables_dir))
