@@ -365,3 +365,28 @@ def test_candle_gaps_are_the_empty_minutes(spark, sf001):
         span = (last - first) // dt.timedelta(minutes=1) + 1
         assert not (empty[product] & present)
         assert len(empty[product]) + len(present) == span
+
+
+def test_trade_id_gaps_match_brute_force(spark, odd):
+    import re as _re
+
+    ids = defaultdict(set)
+    for frame in brute.table_rows(odd, "feed_frames"):
+        decoded, frame_type, product, trades = brute.decode_frame(frame["payload"])
+        if not decoded or frame_type != "market_trades" or not product:
+            continue
+        for element in trades or []:
+            text = brute.as_text((element or {}).get("trade_id"))
+            if text is not None and _re.fullmatch(r"[+-]?[0-9]+", text) and abs(int(text)) < 2**63:
+                ids[product].add(int(text))
+    expected = set()
+    for product, seen in ids.items():
+        ordered = sorted(seen)
+        for a, b in zip(ordered, ordered[1:]):
+            if b - a > 1:
+                expected.add((product, a + 1, b - 1, b - a - 1))
+    got = {
+        (r.product_id, r.first_missing_id, r.last_missing_id, r.missing_ids)
+        for r in reports.trade_id_gap_report(spark, odd).collect()
+    }
+    assert got == expected

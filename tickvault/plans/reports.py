@@ -18,6 +18,7 @@ from tickvault.functions.jsonobj import (
     string_field,
     text_fields,
     variant_field,
+    whole_number,
 )
 from tickvault.functions.numbers import exact_decimal, is_finite, safe_double
 from tickvault.functions.text import utf8_text
@@ -25,6 +26,7 @@ from tickvault.functions.times import hour_start, millis_between, utc_date
 from tickvault.operators import bronze as B
 from tickvault.operators import feed as FD
 from tickvault.operators.dedup import distinct_records
+from tickvault.operators.gaps import missing_runs
 from tickvault.operators.quality import (
     REQUIRED_FIELDS,
     numeric_reason,
@@ -342,3 +344,23 @@ def quote_spread_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.max(spread).alias("max_spread"),
         )
     )
+
+
+def trade_id_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product, each run of exchange trade ids missing between the trades seen in the frames.
+
+    Uses the trades of market-trade frames whose product is non-empty and whose
+    trade id is a whole number; a run between two seen ids points at trades the
+    feed never delivered, for example across a reconnect.
+    """
+    exploded = FD.trade_explode(FD.frame_type_filter(_decoded_frames(spark, tables_dir)))
+    ids = exploded.where(F.col("product_id") != "").select(
+        "product_id", whole_number(F.col("trade_id")).alias("trade_number")
+    ).where(F.col("trade_number").isNotNull())
+    runs = missing_runs(ids, ["product_id"], "trade_number")
+    return runs.select(
+        "product_id",
+        F.col("gap_start").alias("first_missing_id"),
+        F.col("gap_end").alias("last_missing_id"),
+        F.col("gap_size").alias("missing_ids"),
+    )
