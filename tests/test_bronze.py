@@ -192,3 +192,18 @@ def test_utf8_replacement_of_invalid_sequences(spark):
     df = spark.createDataFrame([(bytearray(b),) for b in BAD_BYTES], "b binary")
     got = [r.t for r in df.select(utf8_text(F.col("b")).alias("t")).collect()]
     assert got == [b.decode("utf-8", "replace") for b in BAD_BYTES]
+
+
+@pytest.mark.parametrize("topic, table", [("trades.raw", "raw_messages"), ("trades.raw.dlq", "reject_messages")])
+def test_topic_batch_scan_reads_either_topic_as_text(spark, odd, topic, table):
+    from tickvault.plans import streams
+
+    got = sorted(
+        ((r.partition, r.offset, r.key_text, r.value_text) for r in streams.topic_batch_scan(spark, odd, topic).collect()),
+        key=repr,
+    )
+    want = sorted(
+        ((r["partition"], r["offset"], brute.decode(r["key"]), brute.decode(r["value"])) for r in brute.table_rows(odd, table)),
+        key=repr,
+    )
+    assert got == want
