@@ -207,3 +207,16 @@ def test_topic_batch_scan_reads_either_topic_as_text(spark, odd, topic, table):
         key=repr,
     )
     assert got == want
+
+
+def test_ingest_stamp_uses_one_clock_and_its_utc_date(spark, sf0001):
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        rows = bronze_views.ingest_stamp(spark, sf0001).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert len({r.ingest_time for r in rows}) == 1
+    stamp = rows[0]
+    assert stamp.source == "coinbase-ws"
+    utc_now = dt.datetime.now(UTC).date()
+    assert stamp.ingest_date in (utc_now, utc_now - dt.timedelta(days=1))
