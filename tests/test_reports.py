@@ -40,13 +40,15 @@ def test_symbol_summary_matches_brute_force(spark, request, scale):
         assert row.total_size == want, key
 
 
-def test_symbol_topk(spark, sf001):
+@pytest.mark.parametrize("scale", ["sf001", "odd"])
+def test_symbol_topk(spark, request, scale):
+    tables_dir = request.getfixturevalue(scale)
     counts = Counter(
-        r["symbol"] for r in brute.landed_records(sf001)
+        r["symbol"] for r in brute.landed_records(tables_dir)
         if r["route"] == "good" and r["event_type"] == "trade" and r["symbol"] is not None
     )
     ranked = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0].encode()))[:10]
-    got = [(r.rank, r.symbol, r.messages) for r in reports.symbol_topk(spark, sf001).orderBy("rank").collect()]
+    got = [(r.rank, r.symbol, r.messages) for r in reports.symbol_topk(spark, tables_dir).orderBy("rank").collect()]
     assert got == [(i + 1, s, n) for i, (s, n) in enumerate(ranked)]
 
 
