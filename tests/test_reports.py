@@ -59,7 +59,9 @@ def _rank_ok(values, q, v, slack=0.01):
     return below <= (q + slack) * n and at_or_below >= (q - slack) * n
 
 
-def test_ingest_lag_quantiles_within_rank_error(spark, sf001):
+@pytest.mark.parametrize("scale", ["sf001", "odd"])
+def test_ingest_lag_quantiles_within_rank_error(spark, request, scale):
+    sf001 = request.getfixturevalue(scale)
     lags = defaultdict(list)
     for r in brute.landed_records(sf001):
         if r["route"] == "good" and r["event_time"] is not None and r["symbol"] is not None:
@@ -75,7 +77,9 @@ def test_ingest_lag_quantiles_within_rank_error(spark, sf001):
             assert _rank_ok(values, q, v), (row.symbol, q)
 
 
-def test_distinct_trades_estimate(spark, sf001):
+@pytest.mark.parametrize("scale", ["sf001", "odd"])
+def test_distinct_trades_estimate(spark, request, scale):
+    sf001 = request.getfixturevalue(scale)
     ids = defaultdict(list)
     for r in brute.landed_records(sf001):
         f = r["fields"]
