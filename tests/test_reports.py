@@ -97,7 +97,9 @@ def test_distinct_trades_estimate(spark, request, scale):
     assert within >= 0.95 * len(got)
 
 
-def test_silver_dedup_matches_brute_force(spark, sf001):
+@pytest.mark.parametrize("scale", ["sf001", "odd"])
+def test_silver_dedup_matches_brute_force(spark, request, scale):
+    sf001 = request.getfixturevalue(scale)
     groups = defaultdict(list)
     for r in brute.landed_records(sf001):
         f = r["fields"]
@@ -127,7 +129,9 @@ def test_candles_follow_their_trades(spark, sf001):
         assert c.window_start.second == 0 and c.window_start.microsecond == 0
 
 
-def test_latest_ticker_quote_matches_brute_force(spark, sf001):
+@pytest.mark.parametrize("scale", ["sf001", "odd"])
+def test_latest_ticker_quote_matches_brute_force(spark, request, scale):
+    sf001 = request.getfixturevalue(scale)
     best = {}
     for r in brute.landed_records(sf001):
         f = r["fields"]
