@@ -148,7 +148,9 @@ def test_latest_ticker_quote_matches_brute_force(spark, request, scale):
         assert (got[pid].kafka_partition, got[pid].kafka_offset) == (r["partition"], r["offset"])
 
 
-def test_arrival_volume_matches_brute_force(spark, odd):
+@pytest.mark.parametrize("scale", ["sf001", "odd"])
+def test_arrival_volume_matches_brute_force(spark, request, scale):
+    odd = request.getfixturevalue(scale)
     expected = defaultdict(lambda: [0, 0, 0, 0])
     for r in brute.landed_records(odd):
         ts = r["kafka_timestamp"].astimezone(UTC).replace(minute=0, second=0, microsecond=0, tzinfo=None)
@@ -286,7 +288,9 @@ def test_reject_reason_summary_matches_brute_force(spark, request, scale):
         assert (row.rejects, row.first_seen, row.last_seen) == (len(times), _naive(min(times)), _naive(max(times)))
 
 
-def test_late_arrival_report_matches_brute_force(spark, odd):
+@pytest.mark.parametrize("scale", ["sf001", "odd"])
+def test_late_arrival_report_matches_brute_force(spark, request, scale):
+    odd = request.getfixturevalue(scale)
     days = defaultdict(lambda: [0, 0, 0, 0, None])
     for r in brute.landed_records(odd):
         if r["route"] != "good":
