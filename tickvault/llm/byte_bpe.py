@@ -136,7 +136,9 @@ class ByteBpe:
         return b"".join(map(self._tokens.__getitem__, array("I", ids)))
 
 
-_codec = lru_cache(maxsize=1)(ByteBpe)
+@lru_cache(maxsize=1)
+def _codec(listing: bytes) -> ByteBpe:
+    return ByteBpe(listing)
 
 
 def _listing(rank_file: str):

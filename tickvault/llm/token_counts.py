@@ -72,7 +72,9 @@ class TokenCounter:
         return totals
 
 
-_counter = lru_cache(maxsize=1)(TokenCounter)
+@lru_cache(maxsize=1)
+def _counter(definition: str) -> TokenCounter:
+    return TokenCounter(definition)
 
 
 def token_count(text: Column, tokenizer_file: str) -> Column:
