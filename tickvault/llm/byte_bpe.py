@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tickvault.llm.tables import read_table
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_REMEMBERED_PIECES = 400_000
+_REMEMBERED_PIECES = 250_000
 _LEAF_BITS = 8
 _LEAF_MASK = (1 << _LEAF_BITS) - 1
 
