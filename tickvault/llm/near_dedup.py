@@ -151,8 +151,9 @@ def _sharing_rare_shingles(rest: DataFrame, full: DataFrame, similar_percent: in
     """Every pair of different components that can be similar enough, without a quadratic join.
 
     Order each set by how many of these documents hold a shingle, rarest first.  Two similar
-    sets must meet within the first part of that order that is longer than what they may lack.
-    A passage that thousands of documents share lies behind that part.
+    sets must first meet so early that enough shingles are left behind that place in both.  What
+    thousands of documents share comes late in that order, so it brings no pairs together unless
+    these have next to nothing of their own.
     """
     each = full.join(rest.withColumnRenamed("doc", "doc_id"), "doc_id").select(
         "doc_id",
@@ -168,9 +169,9 @@ def _sharing_rare_shingles(rest: DataFrame, full: DataFrame, similar_percent: in
         each.join(holders, "shingle")
         .groupBy("doc_id", "component", "set", "size")
         .agg(ordered.alias("ordered"))
-        .select("doc_id", "component", "size", F.explode(first_part).alias("one"))
+        .select("doc_id", "component", "size", F.posexplode(first_part).alias("place", "one"))
         .where("one.holders > 1")
-        .select("doc_id", "component", "size", "one.shingle")
+        .select("doc_id", "component", "one.shingle", "size", (F.col("size") - F.col("place")).alias("left"))
     )
     starts = stored(starts, _JOB)
     a, b = starts.alias("a"), starts.alias("b")
@@ -178,7 +179,7 @@ def _sharing_rare_shingles(rest: DataFrame, full: DataFrame, similar_percent: in
         b,
         F.expr(
             "a.shingle = b.shingle AND a.doc_id < b.doc_id AND a.component <> b.component AND "
-            f"least(a.size, b.size) * 100 >= greatest(a.size, b.size) * {similar_percent}"
+            f"least(a.left, b.left) * {100 + similar_percent} >= (a.size + b.size) * {similar_percent}"
         ),
     )
     return stored(met.select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct(), _JOB)
