@@ -1,48 +0,0 @@
-"""Column-level building blocks, all made of built-in Spark expressions."""
-
-from tickvault.functions.jsonobj import (
-    is_json_object,
-    is_single_object,
-    parse_wrapped,
-    string_field,
-    text_field,
-    text_fields,
-    variant_field,
-    whole_number,
-)
-from tickvault.functions.numbers import exact_decimal, is_finite, safe_double
-from tickvault.functions.text import key_bytes, strip_space, utf8_bytes, utf8_text
-from tickvault.functions.times import (
-    default_time_text,
-    hour_start,
-    iso_utc_text,
-    millis_between,
-    minute_start,
-    parse_event_time,
-    utc_date,
-)
-
-__all__ = [
-    "default_time_text",
-    "exact_decimal",
-    "hour_start",
-    "is_finite",
-    "is_json_object",
-    "is_single_object",
-    "iso_utc_text",
-    "key_bytes",
-    "millis_between",
-    "minute_start",
-    "parse_event_time",
-    "parse_wrapped",
-    "safe_double",
-    "string_field",
-    "strip_space",
-    "text_field",
-    "text_fields",
-    "utc_date",
-    "utf8_bytes",
-    "utf8_text",
-    "variant_field",
-    "whole_number",
-]

@@ -10,7 +10,8 @@ from tickvault.functions.text import strip_space
 #: Decimal number: optional sign, digits with an optional point, optional exponent.
 _DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 #: Special values, any case, optional sign.
-_SPECIAL = r"^[+-]?(?i)(nan|inf|infinity)$"
+_NOT_A_NUMBER = r"^[+-]?(?i)nan$"
+_INFINITE = r"^[+-]?(?i)(inf|infinity)$"
 
 
 def safe_double(text: Column) -> Column:
@@ -22,8 +23,8 @@ def safe_double(text: Column) -> Column:
     ``true``.  No range check: 0 and negative values are kept.
     """
     stripped = strip_space(text)
-    return F.when(
-        stripped.rlike(_DECIMAL) | stripped.rlike(_SPECIAL), stripped.try_cast("double")
+    return F.when(stripped.rlike(_NOT_A_NUMBER), F.lit(float("nan"))).when(
+        stripped.rlike(_DECIMAL) | stripped.rlike(_INFINITE), stripped.try_cast("double")
     )
 
 

@@ -91,15 +91,18 @@ def repeated_rows(
 def distinct_record_stream(
     records: DataFrame,
     keys: Sequence[str] = RECORD_ID,
-    horizon: str = "1 hour",
+    horizon: str | None = None,
 ) -> DataFrame:
-    """One row per key of a stream; a repeat seen within ``horizon`` of the first copy is dropped.
+    """One row per key of a stream, whenever a repeat arrives.
 
-    State is kept per key for ``horizon`` of processing time, so it stays
-    bounded.  The watermark follows the processing clock rather than broker
-    timestamps: a record is never dropped as late, whatever its timestamp and
-    however far one partition lags another.
+    The state holds every key seen.  With a ``horizon`` it forgets a key after
+    that much processing time, so it stays bounded but a later repeat passes.
+    That watermark follows the processing clock rather than broker timestamps:
+    a record is never dropped as late, whatever its timestamp and however far
+    one partition lags another.
     """
+    if horizon is None:
+        return records.dropDuplicates(list(keys))
     return (
         records.withColumn("_seen_at", F.current_timestamp())
         .withWatermark("_seen_at", horizon)

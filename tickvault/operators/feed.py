@@ -92,7 +92,7 @@ def product_filter(trade_frames: DataFrame, products: DataFrame) -> DataFrame:
     checked size, so it is broadcast and the frames are not shuffled.  Matching
     is exact: no trimming or case change of the frame's product.
     """
-    listed = F.broadcast(products.select("product_id").withColumn("_listed", F.lit(True)))
+    listed = products.select("product_id").withColumn("_listed", F.lit(True))
     joined = trade_frames.join(listed, "product_id", "left")
     product = F.col("product_id")
     keep = F.col("_listed").isNotNull() | product.isNull() | (product == "")

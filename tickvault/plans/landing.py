@@ -63,6 +63,7 @@ def land_batch(
     tables are written, so each message is parsed once (measured faster than
     parsing again for the second table); lost blocks are recomputed.
     """
+    prepare(records.sparkSession)
     if clock is None:
         clock = F.lit(records.sparkSession.range(1).select(F.current_timestamp()).first()[0])
     rows = bronze_rows(distinct_records(records), source_name, clock)
@@ -81,19 +82,26 @@ def land_stream(
     checkpoint_root: str,
     source_name: str = BRONZE_SOURCE,
     trigger: Mapping | None = None,
-    dedup_horizon: str = "1 hour",
+    dedup_horizon: str | None = None,
+    may_repeat: bool = True,
     state_partitions: int | None = None,
 ):
     """Start the good and dead-letter landing queries over one record stream.
 
     Each query has its own checkpoint under ``checkpoint_root`` and its own
     processing clock; a restart on the same checkpoints skips committed records.
-    ``state_partitions`` sets the deduplication state partitions of a new
+    Captured topics can hold a record more than once; each lands once, however
+    late a repeat comes, unless ``dedup_horizon`` bounds the memory for it.  A
+    Kafka topic has each offset once: pass ``may_repeat=False`` to land it
+    without a shuffle.  ``state_partitions`` sets the deduplication state partitions of a new
     checkpoint (default: :func:`default_state_partitions`).  Returns the two
     started queries.
     """
-    records = distinct_record_stream(records, horizon=dedup_horizon)
+    prepare(records.sparkSession)
     good, dlq = split_routes(bronze_rows(records, source_name))
+    if may_repeat:
+        record_id = ("kafka_topic", "kafka_partition", "kafka_offset")
+        good, dlq = (distinct_record_stream(rows, record_id, dedup_horizon) for rows in (good, dlq))
     trigger = dict(trigger or LIVE_TRIGGER)
     with starting_with_state_partitions(records.sparkSession, state_partitions):
         return [

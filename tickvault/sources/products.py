@@ -7,10 +7,6 @@ from pyspark.sql import functions as F
 
 from tickvault.functions.text import strip_space
 
-#: Product lists are configuration; a resolved list larger than this is refused
-#: rather than broadcast to every task.
-MAX_PRODUCTS = 100_000
-
 
 class ProductListError(ValueError):
     """The named list is missing or has no usable entry."""
@@ -21,8 +17,7 @@ def resolve_products(product_lists: DataFrame, list_name: str = "default") -> Da
 
     One row per distinct symbol with ``first_position``, the smallest position
     it appears at.  Raises :class:`ProductListError` when the list does not
-    exist or has no usable entry, and when it exceeds :data:`MAX_PRODUCTS`
-    (the result is broadcast by the feed's product filter).
+    exist or has no usable entry.
     """
     resolved = (
         product_lists.where(F.col("list_name") == list_name)
@@ -31,9 +26,6 @@ def resolve_products(product_lists: DataFrame, list_name: str = "default") -> Da
         .groupBy("product_id")
         .agg(F.min("position").alias("first_position"))
     )
-    n = resolved.count()
-    if n == 0:
+    if resolved.isEmpty():
         raise ProductListError(f"product list {list_name!r} is missing or has no usable entry")
-    if n > MAX_PRODUCTS:
-        raise ProductListError(f"product list {list_name!r} has {n} entries, over {MAX_PRODUCTS}")
     return resolved

@@ -54,12 +54,13 @@ def stream_topic(
     spark: SparkSession,
     path: str,
     max_files_per_trigger: int | None = None,
-    ignore_missing_files: bool = True,
+    ignore_missing_files: bool = False,
 ) -> DataFrame:
     """A captured topic as an unbounded table; new files are picked up as they land.
 
-    ``ignore_missing_files`` keeps the stream alive when a listed file is removed
-    before it is read (the file analogue of expired offsets).
+    A listed file that is removed before it is read stops the stream, since its
+    records would be lost; ``ignore_missing_files`` goes on without them (the file
+    analogue of expired offsets).
     """
     reader = spark.readStream.schema(TOPIC_RECORD).option(
         "ignoreMissingFiles", str(ignore_missing_files).lower()
@@ -111,9 +112,18 @@ def kafka_stream(spark: SparkSession, options: Mapping[str, str]) -> DataFrame:
 
 def kafka_batch(spark: SparkSession, options: Mapping[str, str]) -> DataFrame:
     """Read a Kafka topic as a bounded table, from ``startingOffsets`` to the end."""
-    opts = {k: v for k, v in options.items() if k not in ("maxOffsetsPerTrigger",)}
-    opts.setdefault("startingOffsets", "earliest")
-    return spark.read.format("kafka").options(**opts).load()
+    return spark.read.format("kafka").options(**batch_options(options)).load()
+
+
+def batch_options(options: Mapping[str, str]) -> dict[str, str]:
+    """The options of a stream made fit for a bounded read.
+
+    ``latest`` is no start for one, so it gives way to ``earliest``.
+    """
+    own = {name: value for name, value in options.items() if name != "maxOffsetsPerTrigger"}
+    if own.get("startingOffsets", "latest") == "latest":
+        own["startingOffsets"] = "earliest"
+    return own
 
 
 def as_text(records: DataFrame) -> DataFrame:
