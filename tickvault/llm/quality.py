@@ -68,6 +68,8 @@ def fit(rows: list[tuple[int, np.ndarray, np.ndarray]], passes: int = 8, step: f
     """Minimise the logistic loss over (label, indices, values) by steps scaled for each feature."""
     size, random = TRAITS + (1 << WORD_BITS), np.random.default_rng(7)
     model = FactorisationMachine(0.0, np.zeros(size), random.normal(0, 0.05, (size, FACTORS)))
+    if not rows:
+        model.vectors[:] = 0
     seen_w, seen_v, seen_b = np.full(size, 1e-2), np.full((size, FACTORS), 1e-2), 1e-2
     for _ in range(passes):
         for at in random.permutation(len(rows)):
