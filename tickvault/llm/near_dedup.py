@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickvault.llm.components import connected_components
-from tickvault.llm.shingles import WordHashes, scramble, shingle_hashes
+from tickvault.llm.shingles import scramble, shingle_hashes
 from tickvault.llm.tables import read_table, stored
 
 BANDS = 48
@@ -53,11 +53,11 @@ def sketch(shingles: np.ndarray, bins: int) -> np.ndarray:
 
 
 def band_keys(coordinates: np.ndarray, bands: int) -> np.ndarray:
-    """One key per band; keys of different bands never share a bucket."""
-    table = coordinates.reshape(bands, -1)
+    """One key per band for each row of coordinates; keys of different bands never share a bucket."""
+    table = coordinates.reshape(len(coordinates), bands, -1)
     keys = np.arange(1, bands + 1, dtype=np.uint64) * _STEP
-    for column in table.T:
-        keys = scramble(keys + column)
+    for row in range(table.shape[2]):
+        keys = scramble(keys + table[:, :, row])
     return keys
 
 
@@ -114,17 +114,20 @@ def near_duplicates(
 
 def _sketches(docs: DataFrame, words: int, bands: int, rows: int) -> DataFrame:
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch in batches:
-            sizes, ids, keys = [], [], []
-            for text in batch.column("text"):
-                shingles = shingle_hashes(text.as_py(), words, hashes)
-                sizes.append(len(shingles))
+            sizes, ids = np.zeros(len(batch), np.int64), []
+            coordinates = np.zeros((len(batch), bands * rows), np.uint64)
+            for at, text in enumerate(batch.column("text")):
+                shingles = shingle_hashes(text.as_py(), words)
+                sizes[at] = len(shingles)
                 ids.append(xxhash.xxh3_128_digest(shingles.tobytes()))
-                keys.append(band_keys(sketch(shingles, bands * rows), bands).view(np.int64) if len(shingles) else [])
+                if len(shingles):
+                    coordinates[at] = sketch(shingles, bands * rows)
+            keys = band_keys(coordinates[sizes > 0], bands).view(np.int64).ravel()
+            ends = np.append(0, np.cumsum((sizes > 0) * bands)).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(ids, pa.binary()),
-                 pa.array(keys, pa.list_(pa.int64()))],
+                [batch.column("doc_id"), pa.array(sizes), pa.array(ids, pa.binary()),
+                 pa.ListArray.from_arrays(ends, keys)],
                 names=["doc_id", "n_shingles", "set_id", "bands"],
             )
 
@@ -190,9 +193,8 @@ def _full_sets(docs: DataFrame, named: DataFrame, words: int) -> DataFrame:
     named = stored(named.distinct(), _JOB)
 
     def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch in batches:
-            sets = [shingle_hashes(text.as_py(), words, hashes).view(np.int64) for text in batch.column("text")]
+            sets = [shingle_hashes(text.as_py(), words).view(np.int64) for text in batch.column("text")]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))], names=["doc_id", "shingles"]
             )

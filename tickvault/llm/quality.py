@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickvault.llm.labelled import held_out, labelled_sample, training_labels
-from tickvault.llm.shingles import WordHashes
+from tickvault.llm.shingles import word_hashes
 from tickvault.llm.tables import read_table
 
 WORD_BITS = 14
@@ -30,18 +30,17 @@ _CAPITALS, _NUMERALS, _MARKS = bytes(range(65, 91)), b"0123456789", b".,;:!?"
 TRAITS = 10
 
 
-def features(text: bytes | None, length: float | None, hashes: WordHashes) -> tuple[np.ndarray, np.ndarray]:
+def features(text: bytes | None, length: float | None) -> tuple[np.ndarray, np.ndarray]:
     """Indices and values of a text's features; the traits of its structure come first."""
     text = text or b""
-    words, size = text.lower().split(), len(text) or 1
+    ids, size = word_hashes(text), len(text) or 1
     lines = text.split(b"\n")
-    ids = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
     distinct, counts = np.unique(ids >> np.uint64(64 - WORD_BITS), return_counts=True)
-    count = len(words) or 1
+    count = len(ids) or 1
     shares = [(len(text) - len(text.translate(None, some))) / size for some in (_SYMBOLS, _CAPITALS, _NUMERALS, _MARKS)]
     traits = [
-        1.0 if not words else 0.0,
-        np.log1p(len(words)) / 10,
+        0.0 if len(ids) else 1.0,
+        np.log1p(len(ids)) / 10,
         np.log1p(max(length or 0, 0)) / 10,
         min(size / count, 40) / 10,
         np.count_nonzero(ids[1:] == ids[:-1]) / count,
@@ -94,10 +93,9 @@ def fitted(docs: DataFrame, labels: DataFrame, label: str = "quality", limit: in
     """
 
     def featured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch in batches:
             columns = (batch.column(name).to_pylist() for name in ("text", "n_chars"))
-            index, value = zip(*(features(text, length, hashes) for text, length in zip(*columns)))
+            index, value = zip(*(features(text, length) for text, length in zip(*columns)))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("label"), pa.array(index, pa.list_(pa.int32())), pa.array(value, pa.list_(pa.float32()))],
                 names=["label", "index", "value"],
@@ -121,9 +119,9 @@ def quality_score(text: Column, n_chars: Column, model: FactorisationMachine) ->
 
     @F.arrow_udf("double")
     def scored(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        hashes, own = WordHashes(), shared.value
+        own = shared.value
         for texts, lengths in batches:
-            logits = [own.logit(*features(t.as_py(), n.as_py(), hashes)) for t, n in zip(texts, lengths)]
+            logits = [own.logit(*features(t.as_py(), n.as_py())) for t, n in zip(texts, lengths)]
             yield pa.array(1 / (1 + np.exp(-np.clip(logits, -30, 30))), pa.float64())
 
     return scored(text.cast("binary"), n_chars.cast("double"))
