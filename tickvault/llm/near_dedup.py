@@ -77,10 +77,10 @@ def near_duplicates(
     """
     sketches = stored(_sketches(docs, words, bands, rows), _JOB)
     sets = sketches.where("doc_id IS NOT NULL AND n_shingles > 0").groupBy("set_id").agg(
-        F.min("doc_id").alias("doc"), F.first("n_shingles").alias("size"), F.first("bands").alias("bands")
+        F.min("doc_id").alias("doc"), F.first("bands").alias("bands")
     )
     sets = stored(sets, _JOB)
-    buckets = sets.select("doc", "size", F.explode("bands").alias("key"))
+    buckets = sets.select("doc", F.explode("bands").alias("key"))
     shared = buckets.groupBy("key").agg(F.min("doc").alias("pivot"), F.count("*").alias("members")).where("members > 1")
     shared = stored(buckets.join(shared, "key"), _JOB)
 
@@ -158,12 +158,12 @@ def _sharing_rare_shingles(rest: DataFrame, full: DataFrame, similar_percent: in
     thousands of documents share comes late in that order, so it brings no pairs together unless
     these have next to nothing of their own.
     """
-    each = full.join(rest.withColumnRenamed("doc", "doc_id"), "doc_id").select(
-        "doc_id",
-        "component",
-        F.xxhash64("shingles").alias("set"),
-        F.size("shingles").alias("size"),
-        F.explode("shingles").alias("shingle"),
+    # What describes a whole set is stored first: beside explode it would be computed once per shingle.
+    sets = full.select("doc_id", F.xxhash64("shingles").alias("set"), F.size("shingles").alias("size"), "shingles")
+    each = (
+        stored(sets.join(rest.withColumnRenamed("doc", "doc_id"), "doc_id"), _JOB)
+        .withColumn("shingle", F.explode("shingles"))
+        .drop("shingles")
     )
     holders = each.groupBy("shingle").agg(F.count("*").alias("holders"))
     ordered = F.sort_array(F.collect_list(F.struct("holders", "shingle")))
