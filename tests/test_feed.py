@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import json
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests import brute
-from tickvault.functions.numbers import safe_double
+from tickvault.functions.numbers import exact_total, safe_double
 from tickvault.operators.quality import trade_reason
 from tickvault.plans import feed, reports
 from tickvault.schemas import TRADE_FIELDS
@@ -76,6 +77,24 @@ def test_feed_ingest_matches_brute_force(spark, request, scale):
         assert row.message_key == key
 
 
+def test_published_messages_are_read_back_and_land(spark, sf001):
+    from tickvault.operators.bronze import bronze_rows
+    from tickvault.session import run_folder
+    from tickvault.sources.captured import read_product_lists
+    from tickvault.sources.products import resolve_products
+    from tickvault.sources.topic import read_topic
+
+    run = run_folder(spark, "publish_test")
+    products = resolve_products(read_product_lists(spark, f"{sf001}/product_lists.parquet"))
+    messages, _ = feed.ingest_frames(spark.read.parquet(f"{sf001}/feed_frames.parquet"), products)
+    sent = feed.publish_all(spark, messages, run)
+    for topic in ("trades.raw", "trades.raw.dlq"):
+        records = read_topic(spark, f"{run}/{topic}").drop("_pos")
+        want = sorted(bytes(r.message_value) for r in sent.where(F.col("topic") == topic).collect())
+        assert want and sorted(bytes(r.value) for r in records.collect()) == want
+        assert {r.route for r in bronze_rows(records, "coinbase").select("route").collect()} == {"good"}
+
+
 @pytest.mark.parametrize("scale", ["sf001", "odd"])
 def test_frame_decode_matches_brute_force(spark, request, scale):
     tables_dir = request.getfixturevalue(scale)
@@ -146,6 +165,23 @@ def test_safe_double_edge_cases(spark):
         assert brute.same_number(value, brute.safe_float(text)), text
 
 
+@pytest.mark.parametrize(
+    ("texts", "total"),
+    [
+        (["0.1", "0.2", " 1e-8 ", "nan", "inf", "x", None], "0.30000001"),
+        (["0.000000004", "0.000000004"], "0.00000001"),
+        (["1e22", "0.5"], "10000000000000000000000.50000000"),
+        (["9e19", "9e19"], "180000000000000000000.00000000"),
+        (["9e29", "9e29"], None),
+        (["1e40", "2"], "2.00000000"),
+        (["nan", None], None),
+    ],
+)
+def test_exact_total(spark, texts, total):
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert df.select(exact_total(F.col("t"))).first()[0] == (total and Decimal(total))
+
+
 @pytest.mark.parametrize("scale", ["sf001", "odd"])
 def test_reject_revalidation_matches_brute_force(spark, request, scale):
     tables_dir = request.getfixturevalue(scale)

@@ -33,7 +33,16 @@ def is_finite(x: Column) -> Column:
     return ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
 
 
-def exact_decimal(text: Column) -> Column:
-    """Text of a finite number as an exact decimal(38,18); null when not a finite number."""
+def exact_total(text: Column) -> Column:
+    """The exact sum of the finite numbers among texts, rounded to a decimal(38,8).
+
+    Each number counts with 18 decimals while the sum fits a decimal(38,18), and with 8 once it
+    does not.  Null where no text is a number that fits, or where the sum itself does not fit.
+    """
     stripped = strip_space(text)
-    return F.when(stripped.rlike(_DECIMAL), stripped.try_cast("decimal(38,18)"))
+    number = F.when(stripped.rlike(_DECIMAL), stripped)
+    fine, coarse = number.try_cast("decimal(38,18)"), number.try_cast("decimal(38,8)")
+    fine_total = F.round(F.try_sum(fine), 8).cast("decimal(38,8)")
+    return F.when(F.count(fine) == F.count(coarse), F.coalesce(fine_total, F.try_sum(coarse))).otherwise(
+        F.try_sum(coarse)
+    )

@@ -208,8 +208,9 @@ def message_key_view(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_ingest(spark: SparkSession, tables_dir: str, list_name: str = "default") -> DataFrame:
-    """All outgoing messages of the frame ingest with the default product list."""
-    return _messages(spark, tables_dir, list_name).select(*MESSAGE_COLUMNS)
+    """The frame ingest of one product list: every outgoing message, sent to its file topic."""
+    run = run_folder(spark, "feed_ingest")
+    return publish_all(spark, _messages(spark, tables_dir, list_name), run).select(*MESSAGE_COLUMNS)
 
 
 def undecodable_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -255,6 +256,18 @@ def publish_files(
     return records.select("frame_id", "trade_index", "topic", "partition", "offset", "key", "value")
 
 
+def publish_all(spark: SparkSession, messages: DataFrame, out_root: str) -> DataFrame:
+    """Send valid trades and rejects to the file topics ``<out_root>/<topic>``; return what was sent.
+
+    The messages are stored first, so both topics and the result carry the same ingest times.
+    """
+    messages.write.parquet(f"{out_root}/messages")
+    sent = spark.read.schema(messages.schema).parquet(f"{out_root}/messages")
+    for topic in (RAW_TOPIC, DLQ_TOPIC):
+        publish_files(spark, sent, topic, f"{out_root}/{topic}")
+    return sent
+
+
 def trade_topic_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid feed trades published to a file topic ``trades.raw``."""
     run = run_folder(spark, "trade_topic_sink")

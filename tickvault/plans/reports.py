@@ -20,7 +20,7 @@ from tickvault.functions.jsonobj import (
     variant_field,
     whole_number,
 )
-from tickvault.functions.numbers import exact_decimal, is_finite, safe_double
+from tickvault.functions.numbers import exact_total, is_finite, safe_double
 from tickvault.functions.text import utf8_text
 from tickvault.functions.times import hour_start, millis_between, utc_date
 from tickvault.operators import bronze as B
@@ -62,14 +62,12 @@ def _good(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def symbol_summary_of(rows: DataFrame) -> DataFrame:
     """Per route and symbol: messages, timed messages, event-time span and exact total size."""
-    size = exact_decimal(F.col("size"))
-    finite = is_finite(safe_double(F.col("size")))
     return rows.groupBy("route", "symbol").agg(
         F.count(F.lit(1)).alias("messages"),
         F.count("event_time").alias("with_event_time"),
         F.min("event_time").alias("first_event_time"),
         F.max("event_time").alias("last_event_time"),
-        F.round(F.sum(F.when(finite, size)), 8).cast("decimal(38,8)").alias("total_size"),
+        exact_total(F.col("size")).alias("total_size"),
     )
 
 
