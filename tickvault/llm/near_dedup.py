@@ -30,6 +30,7 @@ from tickvault.llm.tables import read_table, stored
 BANDS = 48
 ROWS = 6
 _JOB = "near_dedup"
+_OWN = "_document"
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -94,13 +95,13 @@ def near_duplicates(
         shared.where("doc <> pivot").select(F.col("doc").alias("a"), F.col("pivot").alias("b")).distinct(), _JOB
     )
     named = with_pivot.select(F.explode(F.array("a", "b")).alias("doc_id"))
-    links = _confirmed(with_pivot, _full_sets(docs, named, words), similar_percent)
+    links = similar_pairs(with_pivot, full_sets(docs, named, words), similar_percent)
     found = connected_components(links.unionByName(repeated), _JOB)
 
     rest = _unmet(shared, found)
     if not rest.isEmpty():
-        full = _full_sets(docs, rest.select(F.col("doc").alias("doc_id")), words)
-        more = _confirmed(_sharing_rare_shingles(rest, full, similar_percent), full, similar_percent)
+        full = full_sets(docs, rest.select(F.col("doc").alias("doc_id")), words)
+        more = similar_pairs(_sharing_rare_shingles(rest, full, similar_percent), full, similar_percent)
         found = connected_components(links.unionByName(more).unionByName(repeated), _JOB)
     return sketches.select("doc_id", "n_shingles").join(
         found.withColumnRenamed("node", "doc_id"), "doc_id", "left"
@@ -188,7 +189,7 @@ def _sharing_rare_shingles(rest: DataFrame, full: DataFrame, similar_percent: in
     return stored(met.select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct(), _JOB)
 
 
-def _full_sets(docs: DataFrame, named: DataFrame, words: int) -> DataFrame:
+def full_sets(docs: DataFrame, named: DataFrame, words: int) -> DataFrame:
     """``doc_id`` and ``shingles`` of the named documents."""
     named = stored(named.distinct(), _JOB)
 
@@ -203,7 +204,7 @@ def _full_sets(docs: DataFrame, named: DataFrame, words: int) -> DataFrame:
     return stored(texts.mapInArrow(shingled, "doc_id long, shingles array<long>").distinct(), _JOB)
 
 
-def _confirmed(pairs: DataFrame, full: DataFrame, similar_percent: int) -> DataFrame:
+def similar_pairs(pairs: DataFrame, full: DataFrame, similar_percent: int) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
     both = pairs.join(full.select(F.col("doc_id").alias("a"), F.col("shingles").alias("a_set")), "a").join(
         full.select(F.col("doc_id").alias("b"), F.col("shingles").alias("b_set")), "b"
@@ -221,8 +222,16 @@ def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents with one of each group of near-duplicates on shingles of five words.
 
-    Rows that repeat a kept doc_id leave one row; rows without a doc_id all stay.
+    Rows that share a doc_id are documents of their own if their texts differ, so no text is lost
+    with them; if the texts are equal too, one row stays.  Rows without a doc_id all stay.
     """
-    kept = stored(near_duplicates(docs).where("kept AND doc_id IS NOT NULL").select("doc_id").distinct(), _JOB)
-    chosen = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return docs.where("doc_id IS NULL").unionByName(chosen).select(docs.columns)
+    known = docs.where("doc_id IS NOT NULL")
+    repeated = stored(known.groupBy("doc_id").count().where("count > 1").select("doc_id", F.lit(True).alias(_OWN)), _JOB)
+    # A text under a repeated doc_id is known by a negative number instead.
+    own = F.when(F.col(_OWN), -1 - F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 62))).otherwise(F.col("doc_id"))
+    numbered = known.join(repeated, "doc_id", "left").withColumn(_OWN, own)
+    groups = near_duplicates(numbered.select(F.col(_OWN).alias("doc_id"), "text"))
+    kept = stored(groups.where("kept").select(F.col("doc_id").alias(_OWN)).distinct(), _JOB)
+    chosen = numbered.join(kept, _OWN, "left_semi")
+    once = chosen.where(f"{_OWN} >= 0").unionByName(chosen.where(f"{_OWN} < 0").dropDuplicates([_OWN]))
+    return docs.where("doc_id IS NULL").unionByName(once.select(docs.columns))

@@ -23,7 +23,7 @@ DEFAULT_KEY = "pseudonym-key"
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 _YEAR, _MONTH, _DAY = r"(?:1[89]|2[01])\d\d", r"(?:0[1-9]|1[0-2])", r"(?:0[1-9]|[12]\d|3[01])"
-MAIL = r"(?<![\w.+%-])[\w.+%-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+MAIL = r"(?<![\w.+%-])[\w.+%-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)++"
 CREDENTIAL = r"(?i:\b(?:token|secret|password|api[_-]?key)) {0,3}[=:] {0,3}[\"']?[\w+/-]{8,}"
 DATE = rf"(?<!\d)(?:{_YEAR}[-/.]{_MONTH}[-/.]{_DAY}|{_DAY}[-/.]{_DAY}[-/.]{_YEAR})(?!\d)"
 CARD = r"(?<!\d)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?!\d)"
