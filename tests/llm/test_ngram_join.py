@@ -49,8 +49,10 @@ def _expected(rows: list[tuple], width: int, percent: int) -> dict[int, tuple[in
     return {one: (len(own), label[one]) for one, own in sets.items()}
 
 
-@pytest.mark.parametrize(("width", "percent"), [(4, 85), (2, 70)])
-def test_components_equal_brute_force(spark, width, percent):
+@pytest.mark.parametrize(("width", "percent", "comparisons"), [(4, 85, 2), (2, 70, 0)])
+def test_components_equal_brute_force(spark, monkeypatch, width, percent, comparisons):
+    """Without any comparison beforehand, the exact search alone has to find every link."""
+    monkeypatch.setattr("tickvault.llm.ngram_join.COMPARISONS", comparisons)
     rows = _documents()
     found = joined_documents(spark.createDataFrame(rows, DOCS), width, percent).collect()
     assert len(found) == len(rows)
@@ -63,14 +65,6 @@ def test_components_equal_brute_force(spark, width, percent):
     assert len({component for _, component in expected.values()}) < len(expected) - 60
 
 
-def test_exact_search_finds_links_without_any_comparison(spark, monkeypatch):
-    monkeypatch.setattr("tickvault.llm.ngram_join.COMPARISONS", 0)
-    rows = _documents()
-    found = joined_documents(spark.createDataFrame(rows, DOCS)).collect()
-    expected = _expected(rows, 4, 85)
-    assert all(row.doc_id is None or row.component_id == expected[row.doc_id][1] for row in found)
-
-
 def test_one_text_under_a_repeated_id(spark):
     texts = [" ".join(f"{name}{k}" for k in range(30)) for name in "ab"]
     rows = [(1, texts[0]), (2, texts[1]), (3, texts[0]), (3, texts[1])]

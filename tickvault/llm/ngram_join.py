@@ -33,7 +33,7 @@ from tickvault.llm.tables import read_table, stored
 #: Buckets per document, each by the leading tokens under two orders.
 BUCKETS = 8
 #: How often the members of a bucket are compared with one of them before the exact search.
-COMPARISONS = 3
+COMPARISONS = 2
 #: A prefix is longer by this share of the set than it must be to share one token.
 _LONGER = 10
 _JOB = "ngram_join"
@@ -80,9 +80,7 @@ def joined_documents(docs: DataFrame, words: int = 4, similar_percent: int = 85)
         pairs = stored(_with_one_member(crowded, found, turn), _JOB)
         if pairs.isEmpty():
             break
-        named = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
-        new = similar_pairs(pairs, full_sets(docs, named, words), similar_percent)
-        links = links.unionByName(new)
+        links = links.unionByName(_linked(docs, different, pairs, words, similar_percent))
         found = connected_components(links, _JOB)
 
     more = _between_components(docs, different, found, words, similar_percent)
@@ -149,53 +147,72 @@ def _with_one_member(crowded: DataFrame, found: DataFrame | None, turn: int) ->
     return pairs.select(F.least("doc", "one.doc").alias("a"), F.greatest("doc", "one.doc").alias("b")).distinct()
 
 
+def _linked(docs: DataFrame, different: DataFrame, pairs: DataFrame, words: int, similar_percent: int) -> DataFrame:
+    """The pairs that share enough tokens in their long prefixes and, if so, in their full sets."""
+    both = pairs
+    for side in ("a", "b"):
+        own = [F.col("doc_id").alias(side), F.col("n_shingles").alias(f"{side}_size"), F.col("prefix").alias(f"{side}_prefix")]
+        both = both.join(different.select(own), side)
+    # Similar sets share so many tokens in all; those outside a prefix cannot be more than it leaves out.
+    in_all = F.ceil((F.col("a_size") + F.col("b_size")) * similar_percent / (100 + similar_percent))
+    enough = in_all - F.greatest(F.col("a_size") - F.size("a_prefix"), F.col("b_size") - F.size("b_prefix"))
+    passed = both.where(F.size(F.array_intersect("a_prefix", "b_prefix")) >= enough)
+    passed = stored(passed.select("a", "b").distinct(), _JOB)
+    named = passed.select(F.explode(F.array("a", "b")).alias("doc_id"))
+    return similar_pairs(passed, full_sets(docs, named, words), similar_percent)
+
+
 def _between_components(
     docs: DataFrame, different: DataFrame, found: DataFrame | None, words: int, similar_percent: int
 ) -> DataFrame:
     """All links between documents of different components."""
-    prefixes = different.select(F.col("doc_id").alias("doc"), F.col("n_shingles").alias("size"), "prefix")
-    prefixes = _with_components(prefixes, found)
-    each = prefixes.select("doc", "size", "component", F.explode("prefix").alias("token"))
-    held = each.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    prefixes = _with_components(different.select(F.col("doc_id").alias("doc"), "prefix"), found)
+    held = prefixes.select("component", F.explode("prefix").alias("token")).groupBy("token")
+    held = held.agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    shared = prefixes.select("doc", F.explode("prefix").alias("token")).join(held.select("token"), "token", "left_semi")
+    sizes = different.select(F.col("doc_id").alias("doc"), F.col("n_shingles").alias("size"))
     open_docs = (
-        each.join(held.where("low < high").select("token"), "token", "left_semi")
-        .groupBy("doc", "size", "component")
+        shared.groupBy("doc")
         .agg(F.count("*").alias("shared"))
+        .join(sizes, "doc")
         .where(F.col("shared") >= shared_tokens(F.col("size"), similar_percent))
-        .select("doc", "component")
     )
-    open_docs = stored(open_docs.distinct(), _JOB)
-    full = full_sets(docs, open_docs.select(F.col("doc").alias("doc_id")), words)
-    pairs = stored(_sharing_early_tokens(open_docs, full, similar_percent), _JOB)
-
-    own = prefixes.select("doc", "size", "prefix")
-    both = pairs.join(own.select(F.col("doc").alias("a"), F.col("size").alias("a_size"), F.col("prefix").alias("a_prefix")), "a")
-    both = both.join(own.select(F.col("doc").alias("b"), F.col("size").alias("b_size"), F.col("prefix").alias("b_prefix")), "b")
-    enough = F.floor(F.least("a_size", "b_size") / _LONGER) + 1
-    passed = both.where(F.size(F.array_intersect("a_prefix", "b_prefix")) >= enough)
-    return similar_pairs(passed.select("a", "b").distinct(), full, similar_percent)
+    open_docs = stored(_with_components(open_docs.select("doc").distinct(), found), _JOB)
+    pairs = stored(_sharing_early_tokens(docs, open_docs, words, similar_percent), _JOB)
+    return _linked(docs, different, pairs, words, similar_percent)
 
 
-def _sharing_early_tokens(open_docs: DataFrame, full: DataFrame, similar_percent: int) -> DataFrame:
-    """Pairs of different components that share an early token, fewest components first.
+def _sharing_early_tokens(docs: DataFrame, open_docs: DataFrame, words: int, similar_percent: int) -> DataFrame:
+    """Pairs of different components that share an early token, those of a single component first.
 
-    The shared token must leave enough tokens behind it in both sets.  A common passage that several
-    components hold brings no pairs together unless their documents have next to nothing else.
+    Similar sets share a token that leaves at least 85 % of each set behind it.  A common passage that
+    several components hold brings no pairs together unless their documents have next to nothing else.
     """
-    # What describes a whole set is stored first: beside explode it would be computed once per token.
-    sets = full.select(F.col("doc_id").alias("doc"), F.size("shingles").alias("size"), F.xxhash64("shingles").alias("set"), "shingles")
-    sets = stored(sets.join(open_docs, "doc"), _JOB)
-    each = sets.select("doc", "component", "size", "set", F.explode("shingles").alias("token"))
-    holders = each.select("token", "component").distinct().groupBy("token").agg(F.count("*").alias("holders"))
-    ordered = F.sort_array(F.collect_list(F.struct("holders", "token")))
-    prefix = F.expr(f"slice(ordered, 1, size - cast(ceil(size * {similar_percent} / 100) AS int) + 1)")
+
+    def sized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [shingle_hashes(text.as_py(), words).view(np.int64) for text in batch.column("text")]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc"), batch.column("component"), pa.array([len(one) for one in sets], pa.int64()),
+                 pa.array(sets, pa.list_(pa.int64()))],
+                names=["doc", "component", "size", "tokens"],
+            )
+
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc"), F.col("text").cast("binary")).join(open_docs, "doc")
+    sets = stored(texts.mapInArrow(sized, "doc long, component long, size long, tokens array<long>"), _JOB)
+    held = sets.select("component", F.explode("tokens").alias("token")).groupBy("token")
+    held = held.agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("holders"))
+    crossing = sets.select("doc", "component", "size", F.explode("tokens").alias("token")).join(
+        held.where("low < high").select("token", "holders"), "token"
+    )
+    least = f"cast(ceil(size * {similar_percent} / 100) AS int)"
     starts = (
-        each.join(holders, "token")
-        .groupBy("doc", "component", "set", "size")
-        .agg(ordered.alias("ordered"))
-        .select("doc", "component", "size", F.posexplode(prefix).alias("place", "one"))
-        .where("one.holders > 1")
-        .select("doc", "component", "size", "one.token", (F.col("size") - F.col("place")).alias("left"))
+        crossing.groupBy("doc", "component", "size")
+        .agg(F.sort_array(F.collect_set(F.struct("holders", "token"))).alias("ordered"))
+        .withColumn("crossing", F.size("ordered"))
+        .where(f"crossing >= {least}")
+        .select("doc", "component", "size", "crossing", F.posexplode(F.expr(f"slice(ordered, 1, crossing - {least} + 1)")))
+        .select("doc", "component", "size", "col.token", (F.col("crossing") - F.col("pos")).alias("left"))
     )
     starts = stored(starts, _JOB)
     met = starts.alias("a").join(
