@@ -26,14 +26,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickvault.llm.components import connected_components
-from tickvault.llm.near_dedup import full_sets, similar_pairs
 from tickvault.llm.shingles import scramble, shingle_hashes
 from tickvault.llm.tables import read_table, stored
 
 #: Buckets per document, each by the leading tokens under two orders.
 BUCKETS = 8
 #: How often the members of a bucket are compared with one of them before the exact search.
-COMPARISONS = 2
+COMPARISONS = 1
+#: Bits of the map that tells which documents are not wanted, 2 MB at every size of the corpus.
+MAP_BITS = 1 << 24
 #: A prefix is longer by this share of the set than it must be to share one token.
 _LONGER = 10
 _JOB = "ngram_join"
@@ -74,17 +75,18 @@ def joined_documents(docs: DataFrame, words: int = 4, similar_percent: int = 85)
     # One profile for each different set, known by its smallest document.
     different = profiles.join(sets.withColumnRenamed("doc", "doc_id"), ["doc_id", "set_id"], "left_semi")
 
-    links, found = copies.limit(0), None
+    links = copies
+    found = connected_components(links, _JOB)
     crowded = _crowded(different)
     for turn in range(COMPARISONS):
         pairs = stored(_with_one_member(crowded, found, turn), _JOB)
         if pairs.isEmpty():
             break
-        links = links.unionByName(_linked(docs, different, pairs, words, similar_percent))
+        links = links.unionByName(_linked(docs, pairs, words, similar_percent))
         found = connected_components(links, _JOB)
 
-    more = _between_components(docs, different, found, words, similar_percent)
-    found = connected_components(links.unionByName(more).unionByName(copies), _JOB)
+    more = _between_components(docs, profiles, sets, found, words, similar_percent)
+    found = connected_components(links.unionByName(more), _JOB)
     return (
         profiles.select("doc_id", "n_shingles")
         .join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
@@ -116,10 +118,8 @@ def _profiles(docs: DataFrame, words: int, similar_percent: int) -> DataFrame:
     )
 
 
-def _with_components(rows: DataFrame, found: DataFrame | None) -> DataFrame:
-    """``rows`` with the ``component`` of their ``doc``; at first each is one of its own."""
-    if found is None:
-        return rows.withColumn("component", F.col("doc"))
+def _with_components(rows: DataFrame, found: DataFrame) -> DataFrame:
+    """``rows`` with the ``component`` of their ``doc``, which is itself where it has no links."""
     named = rows.join(found.withColumnRenamed("node", "doc"), "doc", "left")
     return named.withColumn("component", F.coalesce("component", "doc"))
 
@@ -135,7 +135,7 @@ def _crowded(different: DataFrame) -> DataFrame:
     return stored(members.join(members.groupBy("doc").agg(F.sum("members").alias("weight")), "doc"), _JOB)
 
 
-def _with_one_member(crowded: DataFrame, found: DataFrame | None, turn: int) -> DataFrame:
+def _with_one_member(crowded: DataFrame, found: DataFrame, turn: int) -> DataFrame:
     """Pairs of one member per bucket with all members of other components.
 
     The first turn takes the most typical member, later ones take any.
@@ -147,39 +147,74 @@ def _with_one_member(crowded: DataFrame, found: DataFrame | None, turn: int) ->
     return pairs.select(F.least("doc", "one.doc").alias("a"), F.greatest("doc", "one.doc").alias("b")).distinct()
 
 
-def _linked(docs: DataFrame, different: DataFrame, pairs: DataFrame, words: int, similar_percent: int) -> DataFrame:
+def _full_sets(docs: DataFrame, named: DataFrame, words: int) -> DataFrame:
+    """``doc``, ``size`` and ``tokens`` of the documents named by ``doc``, and of a few others.
+
+    A join would shuffle all texts.  A bitmap of fixed size goes to every task instead: a document
+    whose bit is not set is not named.  More names than bits only mean more of the others.
+    """
+    bit = F.crc32(F.col("doc").cast("string").cast("binary")) % MAP_BITS
+    in_word = F.expr("shiftleft(1L, cast(bit % 64 AS int))")
+    rows = named.select(bit.alias("bit")).groupBy(F.floor(F.col("bit") / 64).alias("word")).agg(F.bit_or(in_word).alias("bits"))
+    bits = np.zeros(MAP_BITS // 64, np.int64)
+    for row in rows.collect():
+        bits[row["word"]] = row["bits"]
+
+    def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bit = batch.column("bit").to_numpy()
+            chosen = batch.filter(pa.array((bits[bit // 64] >> (bit % 64)) & 1 == 1))
+            sets = [shingle_hashes(text.as_py(), words).view(np.int64) for text in chosen.column("text")]
+            yield pa.RecordBatch.from_arrays(
+                [chosen.column("doc"), pa.array([len(one) for one in sets], pa.int64()), pa.array(sets, pa.list_(pa.int64()))],
+                names=["doc", "size", "tokens"],
+            )
+
+    texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc"), F.col("text").cast("binary"))
+    texts = texts.withColumn("bit", bit)
+    return stored(texts.mapInArrow(shingled, "doc long, size long, tokens array<long>").where("size > 0"), _JOB)
+
+
+def _linked(docs: DataFrame, pairs: DataFrame, words: int, similar_percent: int) -> DataFrame:
     """The pairs that share enough tokens in their long prefixes and, if so, in their full sets."""
+    full = _full_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc")), words)
     both = pairs
     for side in ("a", "b"):
-        own = [F.col("doc_id").alias(side), F.col("n_shingles").alias(f"{side}_size"), F.col("prefix").alias(f"{side}_prefix")]
-        both = both.join(different.select(own), side)
+        left_out = F.expr(f"cast(ceil(size * {similar_percent} / 100) - 1 - floor(size / {_LONGER}) AS int)")
+        own = [F.col("doc").alias(side), F.col("tokens").alias(f"{side}_tokens"), left_out.alias(f"{side}_out")]
+        both = both.join(full.select(own), side)
+    a_size, b_size = F.size("a_tokens"), F.size("b_tokens")
+    prefixes = [F.slice(f"{side}_tokens", F.lit(1), F.size(f"{side}_tokens") - F.col(f"{side}_out")) for side in "ab"]
     # Similar sets share so many tokens in all; those outside a prefix cannot be more than it leaves out.
-    in_all = F.ceil((F.col("a_size") + F.col("b_size")) * similar_percent / (100 + similar_percent))
-    enough = in_all - F.greatest(F.col("a_size") - F.size("a_prefix"), F.col("b_size") - F.size("b_prefix"))
-    passed = both.where(F.size(F.array_intersect("a_prefix", "b_prefix")) >= enough)
-    passed = stored(passed.select("a", "b").distinct(), _JOB)
-    named = passed.select(F.explode(F.array("a", "b")).alias("doc_id"))
-    return similar_pairs(passed, full_sets(docs, named, words), similar_percent)
+    in_all = F.ceil((a_size + b_size) * similar_percent / (100 + similar_percent))
+    passed = F.size(F.array_intersect(*prefixes)) >= in_all - F.greatest("a_out", "b_out")
+    shared = F.size(F.array_intersect("a_tokens", "b_tokens"))
+    similar = shared * 100 >= (a_size + b_size - shared) * similar_percent
+    return stored(both.where(passed & similar).select("a", "b").distinct(), _JOB)
 
 
 def _between_components(
-    docs: DataFrame, different: DataFrame, found: DataFrame | None, words: int, similar_percent: int
+    docs: DataFrame, profiles: DataFrame, sets: DataFrame, found: DataFrame, words: int, similar_percent: int
 ) -> DataFrame:
     """All links between documents of different components."""
-    prefixes = _with_components(different.select(F.col("doc_id").alias("doc"), "prefix"), found)
-    held = prefixes.select("component", F.explode("prefix").alias("token")).groupBy("token")
+    prefixes = profiles.where("doc_id IS NOT NULL AND n_shingles > 0").select(
+        F.col("doc_id").alias("doc"), F.col("n_shingles").alias("size"), "prefix"
+    )
+    held = _with_components(prefixes, found).select("component", F.explode("prefix").alias("token")).groupBy("token")
     held = held.agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    shared = prefixes.select("doc", F.explode("prefix").alias("token")).join(held.select("token"), "token", "left_semi")
-    sizes = different.select(F.col("doc_id").alias("doc"), F.col("n_shingles").alias("size"))
+    each = prefixes.select("doc", F.explode("prefix").alias("token"))
     open_docs = (
-        shared.groupBy("doc")
+        each.join(held.select("token"), "token", "left_semi")
+        .groupBy("doc")
         .agg(F.count("*").alias("shared"))
-        .join(sizes, "doc")
+        .join(prefixes.select("doc", "size"), "doc")
         .where(F.col("shared") >= shared_tokens(F.col("size"), similar_percent))
     )
-    open_docs = stored(_with_components(open_docs.select("doc").distinct(), found), _JOB)
+    # One document of each different set is enough.
+    open_docs = open_docs.select("doc").distinct().join(sets, "doc", "left_semi")
+    open_docs = stored(_with_components(open_docs, found), _JOB)
     pairs = stored(_sharing_early_tokens(docs, open_docs, words, similar_percent), _JOB)
-    return _linked(docs, different, pairs, words, similar_percent)
+    return _linked(docs, pairs, words, similar_percent)
 
 
 def _sharing_early_tokens(docs: DataFrame, open_docs: DataFrame, words: int, similar_percent: int) -> DataFrame:
@@ -189,17 +224,7 @@ def _sharing_early_tokens(docs: DataFrame, open_docs: DataFrame, words: int, sim
     several components hold brings no pairs together unless their documents have next to nothing else.
     """
 
-    def sized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [shingle_hashes(text.as_py(), words).view(np.int64) for text in batch.column("text")]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc"), batch.column("component"), pa.array([len(one) for one in sets], pa.int64()),
-                 pa.array(sets, pa.list_(pa.int64()))],
-                names=["doc", "component", "size", "tokens"],
-            )
-
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc"), F.col("text").cast("binary")).join(open_docs, "doc")
-    sets = stored(texts.mapInArrow(sized, "doc long, component long, size long, tokens array<long>"), _JOB)
+    sets = stored(_full_sets(docs, open_docs, words).join(open_docs, "doc"), _JOB)
     held = sets.select("component", F.explode("tokens").alias("token")).groupBy("token")
     held = held.agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("holders"))
     crossing = sets.select("doc", "component", "size", F.explode("tokens").alias("token")).join(
