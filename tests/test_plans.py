@@ -7,6 +7,8 @@ import pytest
 from tickvault.operators import bronze as B
 from tickvault.plans import audits, feed, reports
 from tickvault.session import prepare
+from tickvault.sources.captured import read_frames, read_product_lists
+from tickvault.sources.products import resolve_products
 from tickvault.sources.topic import read_topic
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas")
@@ -24,7 +26,10 @@ def test_bronze_projection_is_narrow(spark, sf001):
 
 
 def test_feed_ingest_shuffles_only_the_product_list(spark, sf001):
-    plan = plan_of(feed.feed_ingest(spark, sf001))
+    prepare(spark)
+    products = resolve_products(read_product_lists(spark, f"{sf001}/product_lists.parquet"), "default")
+    messages, _ = feed.ingest_frames(read_frames(spark, f"{sf001}/feed_frames.parquet"), products)
+    plan = plan_of(messages)
     assert plan.count("Exchange hashpartitioning") == 1  # the product list's distinct symbols
     assert "BroadcastHashJoin" in plan
     assert not any(node in plan for node in PYTHON_NODES)

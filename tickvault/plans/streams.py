@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tickvault.functions.jsonobj import is_single_object, parse_wrapped
 from tickvault.functions.numbers import is_finite, safe_double
 from tickvault.functions.text import utf8_text
-from tickvault.functions.times import hour_start, minute_start, parse_event_time
+from tickvault.functions.times import hour_start, parse_event_time
 from tickvault.operators import bronze as B
 from tickvault.operators.dedup import distinct_record_stream
 from tickvault.operators.gaps import missing_runs
@@ -37,9 +37,6 @@ from tickvault.streaming.runner import DRAIN_TRIGGER, await_all, starting_with_s
 
 RAW_TABLE = "raw_messages"
 
-#: How long repeated captures of one record are remembered.
-RECORD_HORIZON = "1 hour"
-
 
 def _drain_to_files(stream: DataFrame, path: str, checkpoint: str, partition_by: tuple = ()) -> None:
     writer = (
@@ -168,18 +165,22 @@ SILVER_PART = (
 )
 
 
-def trade_records(records: DataFrame, horizon: str = RECORD_HORIZON) -> DataFrame:
+def trade_records(records: DataFrame, horizon: str | None = None) -> DataFrame:
     """Trade messages of a record stream, one per record, with parsed fields.
 
     Keeps records that are not corrupt, have type ``trade`` and non-empty
-    product and trade ids.  ``trade_key`` identifies an exchange trade; mock
-    records, whose ids are not unique, are keyed by their own position.
+    product and trade ids.  A repeated capture counts once however late it comes, unless
+    ``horizon`` bounds the memory for it.
     """
     return trade_fields(distinct_record_stream(records, horizon=horizon))
 
 
 def trade_fields(records: DataFrame) -> DataFrame:
-    """Trade messages of a record table or stream with parsed fields (no deduplication)."""
+    """Trade messages of a record table or stream with parsed fields (no deduplication).
+
+    ``trade_key`` identifies an exchange trade; ``mock`` records, whose ids are not unique, are
+    keyed by their own position.
+    """
     parsed = B.payload_parse(B.envelope_project(records), extra_fields=("source",))
     trades = parsed.where(
         ~F.col("is_corrupt")
@@ -194,6 +195,7 @@ def trade_fields(records: DataFrame) -> DataFrame:
         F.when(mock, F.concat_ws("/", F.lit("mock"), "kafka_partition", "kafka_offset"))
         .otherwise(F.col("p_trade_id"))
         .alias("trade_key"),
+        mock.alias("mock"),
         "kafka_partition",
         "kafka_offset",
         "kafka_timestamp",
@@ -247,7 +249,7 @@ def run_silver(
     parts_path: str,
     checkpoint: str,
     trigger: Mapping | None = None,
-    horizon: str = RECORD_HORIZON,
+    horizon: str | None = None,
 ):
     """Start the Silver query: trade records of the topic stream reduced per micro-batch."""
     trades = trade_records(stream_topic(spark, topic_path), horizon)
@@ -263,31 +265,26 @@ def silver_trade_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return silver_view(read_parts(spark, f"{run}/parts", SILVER_PART))
 
 
-def candles_of(trades: DataFrame, lateness_minutes: int = 10) -> DataFrame:
-    """One-minute OHLCV candles with VWAP per product from Silver trades.
+def tradeable(trades: DataFrame) -> DataFrame:
+    """Trades with an event time and with price and size finite and above 0."""
+    numbers = [is_finite(F.col(c)) & (F.col(c) > 0) for c in ("price", "size")]
+    return trades.where(F.col("event_time").isNotNull() & numbers[0] & numbers[1])
 
-    Rows need an event time, finite positive price and size, and must arrive
-    within ``lateness_minutes`` of their event time.  On a stream, add a
-    watermark on ``event_time`` of the same lateness and write in append mode:
-    each candle is then emitted once, when its minute can no longer change.
-    """
-    lag_ok = (F.unix_micros("kafka_timestamp") - F.unix_micros("event_time")) <= F.lit(
-        lateness_minutes * 60_000_000
-    )
-    usable = trades.where(
-        F.col("event_time").isNotNull()
-        & is_finite(F.col("price"))
-        & is_finite(F.col("size"))
-        & (F.col("price") > 0)
-        & (F.col("size") > 0)
-        & lag_ok
-    )
-    first = F.struct("event_time", "kafka_partition", "kafka_offset", "price")
+
+def in_time(trades: DataFrame, lateness_minutes: int) -> DataFrame:
+    """The trades that count in candles: those that arrived within the lateness limit."""
+    lag = F.unix_micros("kafka_timestamp") - F.unix_micros("event_time")
+    return tradeable(trades).where(lag <= F.lit(lateness_minutes * 60_000_000))
+
+
+def minute_candles(trades: DataFrame) -> DataFrame:
+    """One-minute OHLCV candles with VWAP per product, over a table or a stream."""
+    at = F.struct("event_time", "kafka_partition", "kafka_offset", "price")
     return (
-        usable.groupBy("product_id", minute_start(F.col("event_time")).alias("window_start"))
+        trades.groupBy("product_id", F.window("event_time", "1 minute"))
         .agg(
-            F.min(first).alias("_open"),
-            F.max(first).alias("_close"),
+            F.min(at).alias("_open"),
+            F.max(at).alias("_close"),
             F.max("price").alias("high"),
             F.min("price").alias("low"),
             F.sum("size").alias("volume"),
@@ -296,8 +293,8 @@ def candles_of(trades: DataFrame, lateness_minutes: int = 10) -> DataFrame:
         )
         .select(
             "product_id",
-            "window_start",
-            (F.col("window_start") + F.expr("INTERVAL 1 MINUTE")).alias("window_end"),
+            F.col("window.start").alias("window_start"),
+            F.col("window.end").alias("window_end"),
             F.col("_open.price").alias("open"),
             "high",
             "low",
@@ -309,6 +306,11 @@ def candles_of(trades: DataFrame, lateness_minutes: int = 10) -> DataFrame:
     )
 
 
+def candles_of(trades: DataFrame, lateness_minutes: int = 10) -> DataFrame:
+    """Candles of all Silver trades that arrived within ``lateness_minutes`` of their event time."""
+    return minute_candles(in_time(trades, lateness_minutes))
+
+
 def candle_stream(records: DataFrame, lateness_minutes: int = 10) -> DataFrame:
     """One-minute candles over a stream of broker records, each emitted once.
 
@@ -319,48 +321,8 @@ def candle_stream(records: DataFrame, lateness_minutes: int = 10) -> DataFrame:
     end.  A minute that is still open when a drained stream stops is not
     emitted; :func:`candles_of` over the Silver set gives every minute.
     """
-    lateness = f"{lateness_minutes} minutes"
-    lag_ok = (F.unix_micros("kafka_timestamp") - F.unix_micros("event_time")) <= F.lit(
-        lateness_minutes * 60_000_000
-    )
-    trades = trade_fields(records)
-    usable = (
-        trades.where(
-            F.col("event_time").isNotNull()
-            & is_finite(F.col("price"))
-            & is_finite(F.col("size"))
-            & (F.col("price") > 0)
-            & (F.col("size") > 0)
-            & lag_ok
-        )
-        .withWatermark("event_time", lateness)
-        .dropDuplicatesWithinWatermark(["product_id", "trade_key"])
-    )
-    first = F.struct("event_time", "kafka_partition", "kafka_offset", "price")
-    return (
-        usable.groupBy("product_id", F.window("event_time", "1 minute"))
-        .agg(
-            F.min(first).alias("_open"),
-            F.max(first).alias("_close"),
-            F.max("price").alias("high"),
-            F.min("price").alias("low"),
-            F.sum("size").alias("volume"),
-            F.sum(F.col("price") * F.col("size")).alias("_notional"),
-            F.count(F.lit(1)).alias("trades"),
-        )
-        .select(
-            "product_id",
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
-            F.col("_open.price").alias("open"),
-            "high",
-            "low",
-            F.col("_close.price").alias("close"),
-            "volume",
-            (F.col("_notional") / F.col("volume")).alias("vwap"),
-            "trades",
-        )
-    )
+    trades = in_time(trade_fields(records), lateness_minutes).withWatermark("event_time", f"{lateness_minutes} minutes")
+    return minute_candles(trades.dropDuplicatesWithinWatermark(["product_id", "trade_key"]))
 
 
 def run_candles(
@@ -416,10 +378,14 @@ QUOTE_PART = (
 )
 
 
-def ticker_records(records: DataFrame, horizon: str = RECORD_HORIZON) -> DataFrame:
+def ticker_records(records: DataFrame, horizon: str | None = None) -> DataFrame:
     """Ticker messages of a record stream, one per record, with the quote fields."""
-    once = distinct_record_stream(records, horizon=horizon)
-    parsed = B.payload_parse(B.envelope_project(once))
+    return ticker_fields(distinct_record_stream(records, horizon=horizon))
+
+
+def ticker_fields(records: DataFrame) -> DataFrame:
+    """Ticker messages of a record table or stream with the quote fields (no deduplication)."""
+    parsed = B.payload_parse(B.envelope_project(records))
     tickers = parsed.where(
         ~F.col("is_corrupt") & (F.col("p_type") == "ticker") & (F.col("p_product_id") != "")
     )
