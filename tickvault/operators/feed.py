@@ -88,9 +88,9 @@ def product_filter(trade_frames: DataFrame, products: DataFrame) -> DataFrame:
     """Keep frames for listed products, plus frames without a product.
 
     ``products`` holds the accepted ``product_id`` values (see
-    :func:`tickvault.sources.products.resolve_products`), a small table of
-    checked size, so it is broadcast and the frames are not shuffled.  Matching
-    is exact: no trimming or case change of the frame's product.
+    :func:`tickvault.sources.products.resolve_products`).  Spark broadcasts that list
+    while it is small, so the frames are not shuffled.  Matching is exact: no trimming or
+    case change of the frame's product.
     """
     listed = products.select("product_id").withColumn("_listed", F.lit(True))
     joined = trade_frames.join(listed, "product_id", "left")

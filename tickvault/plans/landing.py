@@ -36,6 +36,7 @@ from tickvault.streaming.runner import (
     LIVE_TRIGGER,
     run_fanout,
     starting_with_state_partitions,
+    stop_when_idle,
 )
 
 RAW_TABLE = "raw_messages"
@@ -186,9 +187,17 @@ def bronze_dlq_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_bronze(spark, bronze_dlq_path(f"{run}/data"))
 
 
-def microbatch_append(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Append-only landing: drain the topic, then return what the tables hold."""
-    return bronze_landing(spark, tables_dir)
+def microbatch_append(spark: SparkSession, tables_dir: str, interval: str = "2 seconds") -> DataFrame:
+    """Land the topic with a micro-batch at every ``interval``, stop once all of it has landed.
+
+    Each micro-batch only adds files to the two tables.
+    """
+    prepare(spark)
+    run = run_folder(spark, "microbatch_append")
+    records = stream_topic(spark, table_path(tables_dir, RAW_TABLE))
+    queries = land_stream(records, f"{run}/data", f"{run}/checkpoints", trigger={"processingTime": interval})
+    stop_when_idle(queries)
+    return read_landed(spark, f"{run}/data")
 
 
 def backfill(

@@ -181,7 +181,12 @@ def trade_fields(records: DataFrame) -> DataFrame:
     ``trade_key`` identifies an exchange trade; ``mock`` records, whose ids are not unique, are
     keyed by their own position.
     """
-    parsed = B.payload_parse(B.envelope_project(records), extra_fields=("source",))
+    return landed_trades(B.envelope_project(records))
+
+
+def landed_trades(rows: DataFrame) -> DataFrame:
+    """:func:`trade_fields` of rows that have the lineage columns and ``raw_json`` of the Bronze tables."""
+    parsed = B.payload_parse(rows, extra_fields=("source",))
     trades = parsed.where(
         ~F.col("is_corrupt")
         & (F.col("p_type") == "trade")

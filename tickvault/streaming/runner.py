@@ -75,6 +75,16 @@ def await_any(spark: SparkSession, queries: Sequence[StreamingQuery], poll_secon
             raise error
 
 
+def stop_when_idle(queries: Sequence[StreamingQuery]) -> None:
+    """Stop running queries once each has committed all input that is there; raise the error of one that failed."""
+    try:
+        for query in queries:
+            query.processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def run_fanout(
     spark: SparkSession, queries: Sequence[StreamingQuery], drain: bool
 ) -> None:
