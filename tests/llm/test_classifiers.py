@@ -11,15 +11,17 @@ from tickvault.llm.tables import read_table
 LABELS = "doc_id long, quality int, toxic int"
 
 
-@pytest.mark.parametrize(
-    ("query", "label", "least"), [(quality.document_quality, "quality", 0.95), (toxicity.document_toxicity, "toxic", 0.8)]
-)
-def test_held_out_accuracy(spark, sf001, query, label, least):
+@pytest.mark.parametrize(("query", "label"), [(quality.document_quality, "quality"), (toxicity.document_toxicity, "toxic")])
+def test_held_out_labels(spark, sf001, query, label):
+    """Both recall and precision count, so always giving the more frequent answer fails."""
     labels = read_table(spark, sf001, "labels").select("doc_id", label)
     rows = query(spark, sf001).where("held_out").join(labels, "doc_id").collect()
-    assert len(rows) > 50
-    assert sum(row.predicted == row[label] for row in rows) >= least * len(rows)
     assert all(0 <= row.score <= 1 for row in rows)
+    for value in (0, 1):
+        right = sum(row.predicted == row[label] == value for row in rows)
+        recall = right / sum(row[label] == value for row in rows)
+        precision = right / sum(row.predicted == value for row in rows)
+        assert min(recall, precision) >= 0.7, (label, value, recall, precision)
 
 
 def test_texts_score_without_labels_and_odd_texts_score_too(spark):

@@ -72,6 +72,14 @@ def test_one_document_of_each_group_stays(spark):
     assert one_of_each_group(spark, spark.createDataFrame([], DOCS), "").count() == 0
 
 
+def test_no_text_is_lost_under_a_repeated_id(spark):
+    texts = [" ".join(f"{name}{k}" for k in range(20)) for name in "abc"]
+    rows = [(1, texts[0]), (2, texts[0]), (2, texts[1]), (3, texts[2]), (3, texts[2]), (None, texts[2])]
+    docs = spark.createDataFrame([(*row, "clash", 1) for row in rows], DOCS)
+    kept = [row.text for row in one_of_each_group(spark, docs, "").collect() if row.doc_id is not None]
+    assert sorted(kept) == texts
+
+
 def test_sketches_agree_as_often_as_sets_overlap():
     chance = np.random.default_rng(3)
     values = chance.integers(1, 2**63, 1500).astype(np.uint64)
@@ -89,11 +97,12 @@ def test_contained_items_equal_brute_force(spark):
         inside = _edited(items[n % 40], n % 4, chance)
         around = [f"z{chance.randrange(500)}" for _ in range(chance.randrange(400))]
         docs.append((n, "\n".join([*around[:100], *inside, *around[100:]]).upper(), "clash", 1))
+    docs += [(82, "one four SHORT words here two", None, None), (83, "four short words", None, None), (84, "Four short words here", None, None)]
     docs += [(80, None, None, None), (81, "", None, None), (None, " ".join(items[0]), None, None), docs[0]]
-    benchmark = [(n, ", ".join(item)) for n, item in enumerate(items)] + [(90, "too short"), (91, None), (None, "a b c d e f")]
+    benchmark = [(n, ", ".join(item)) for n, item in enumerate(items)] + [(90, "Four, short words: here"), (91, None), (92, "?"), (None, "a b c d e f")]
     frames = spark.createDataFrame(docs, DOCS), spark.createDataFrame(benchmark, "item_id long, text string")
     found = {(row.doc_id, row.item_id): row.contained for row in contained_items(*frames).collect()}
-    expected = {}
+    expected = {(82, 90): 1.0, (84, 90): 1.0}
     for doc_id, text, *_ in docs:
         held = _set(text, 5)
         for item_id, item in enumerate(items):

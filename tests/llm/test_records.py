@@ -96,3 +96,10 @@ def test_pseudonyms_keep_the_format_and_link_equal_values(spark):
 def test_the_permutation_hits_every_value_once(spark):
     values = spark.range(30 * 7).select(permuted(F.col("id"), F.lit(30), F.lit(7), "key").alias("new"))
     assert sorted(row.new for row in values.collect()) == list(range(210))
+
+
+def test_a_mail_address_may_have_very_many_labels(spark):
+    # A made-up address.
+    address = "someone@" + "a." * 200_000 + "example"
+    text = spark.createDataFrame([(f"write to {address} soon",)], "text string").select(pseudonymised(F.col("text"))).first()[0]
+    assert text.startswith("write to u") and text.endswith("@mail.invalid soon") and len(text) < 60

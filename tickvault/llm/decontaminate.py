@@ -32,6 +32,15 @@ def _shingles(words: str, width: int, make: str) -> Column:
     )
 
 
+def _item_shingles(words: str, width: int, make: str) -> Column:
+    """The shingles of an item; one of fewer words is a single shingle as a whole."""
+    whole = [
+        F.expr(f"CASE WHEN size({words}) = {n} THEN array({make.format(run=', '.join(f'{words}[{k}]' for k in range(n)))}) END")
+        for n in range(1, width)
+    ]
+    return F.coalesce(_shingles(words, width, make), *whole)
+
+
 def contained_items(
     docs: DataFrame, items: DataFrame, width: int = 5, contained_percent: int = 80
 ) -> DataFrame:
@@ -41,21 +50,28 @@ def contained_items(
     columns are ignored.  Returns ``doc_id``, ``item_id``, ``item_shingles`` and ``contained``
     (their share found in the document), one row per pair.  Clean documents have no row.
 
-    Items and documents of fewer than ``width`` words, null and empty ones included, match
-    nothing: such short runs occur by chance.  Repeated rows count once; rows without an id take
-    no part.
+    An item of fewer than ``width`` words is searched as one whole run of words.  Null texts and
+    those without words match nothing.  Repeated rows count once; rows without an id take no part.
     """
     exact = items.where("item_id IS NOT NULL").select("item_id", _words(F.col("text")).alias("words"))
     exact = exact.select(
-        "item_id", F.array_distinct(_shingles("words", width, "concat_ws(' ', {run})")).alias("shingles")
+        "item_id",
+        F.array_distinct(_item_shingles("words", width, "concat_ws(' ', {run})")).alias("shingles"),
+        F.least(F.size("words"), F.lit(width)).alias("width"),
     ).where("size(shingles) > 0")
     exact = stored(exact, _JOB)
+    # At most ``width`` different ones; as a rule, ``width`` alone.
+    widths = sorted(row["width"] for row in exact.select("width").distinct().collect()) or [width]
+
+    def held(make: str) -> Column:
+        runs = [_shingles("words", n, make) for n in widths]
+        return runs[0] if len(runs) == 1 else F.flatten(F.array_compact(F.array(*runs)))
 
     probes = stored(_sketches(items, width, contained_percent), _JOB)
     hashed = (
         docs.where("doc_id IS NOT NULL")
         .select("doc_id", _words(F.col("text")).alias("words"))
-        .select("doc_id", F.explode(_shingles("words", width, "xxhash64({run})")).alias("shingle"))
+        .select("doc_id", F.explode(held("xxhash64({run})")).alias("shingle"))
     )
     candidates = (
         hashed.join(probes, "shingle")
@@ -70,7 +86,7 @@ def contained_items(
         docs.select("doc_id", "text")
         .join(candidates, "doc_id")
         .select("doc_id", "item_id", _words(F.col("text")).alias("words"))
-        .select("doc_id", "item_id", _shingles("words", width, "concat_ws(' ', {run})").alias("held"))
+        .select("doc_id", "item_id", held("concat_ws(' ', {run})").alias("held"))
     )
     return (
         suspects.join(exact, "item_id")
@@ -96,7 +112,7 @@ def _sketches(items: DataFrame, width: int, contained_percent: int) -> DataFrame
     hashed = (
         items.where("item_id IS NOT NULL")
         .select("item_id", _words(F.col("text")).alias("words"))
-        .select("item_id", F.array_sort(F.array_distinct(_shingles("words", width, "xxhash64({run})"))).alias("all"))
+        .select("item_id", F.array_sort(F.array_distinct(_item_shingles("words", width, "xxhash64({run})"))).alias("all"))
         .where("size(all) > 0")
         .withColumn("partition_top", F.expr("cast(pow(2, floor(log2(size(all))) + 1) AS int) - 1"))
         .withColumn("missing", F.expr(f"cast(floor(partition_top * {100 - contained_percent} / 100) AS int)"))

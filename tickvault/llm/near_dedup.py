@@ -226,12 +226,13 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     with them; if the texts are equal too, one row stays.  Rows without a doc_id all stay.
     """
     known = docs.where("doc_id IS NOT NULL")
-    repeated = stored(known.groupBy("doc_id").count().where("count > 1").select("doc_id", F.lit(True).alias(_OWN)), _JOB)
-    # A text under a repeated doc_id is known by a negative number instead.
-    own = F.when(F.col(_OWN), -1 - F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 62))).otherwise(F.col("doc_id"))
-    numbered = known.join(repeated, "doc_id", "left").withColumn(_OWN, own)
+    text = F.xxhash64("text")
+    several = known.groupBy("doc_id").agg(F.min(text).alias("low"), F.max(text).alias("high")).where("low < high")
+    several = stored(several.select("doc_id", F.lit(True).alias(_OWN)), _JOB)
+    # Such texts get numbers beyond all ids, so a document with an id of its own stays before them.
+    own = F.when(F.col(_OWN), F.lit(1 << 62) + F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 62)))
+    numbered = known.join(several, "doc_id", "left").withColumn(_OWN, F.coalesce(own, "doc_id"))
     groups = near_duplicates(numbered.select(F.col(_OWN).alias("doc_id"), "text"))
     kept = stored(groups.where("kept").select(F.col("doc_id").alias(_OWN)).distinct(), _JOB)
-    chosen = numbered.join(kept, _OWN, "left_semi")
-    once = chosen.where(f"{_OWN} >= 0").unionByName(chosen.where(f"{_OWN} < 0").dropDuplicates([_OWN]))
+    once = numbered.join(kept, _OWN, "left_semi").dropDuplicates([_OWN])
     return docs.where("doc_id IS NULL").unionByName(once.select(docs.columns))
