@@ -1,23 +1,14 @@
-"""Tables that several jobs read, and tables that cut a job's lineage."""
+"""Tables that several jobs read or write."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickvault.session import run_folder, table_path
+from tickvault.session import stored, table_path
+
+__all__ = ["read_table", "stored"]
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """The table stored as ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(table_path(tables_dir, name))
-
-
-def stored(df: DataFrame, job: str) -> DataFrame:
-    """``df`` written once to the shared checkpoint folder and read back.
-
-    What follows restarts from the files, so a lost executor costs no recomputation of
-    ``df``, and Spark knows the table's true size when it picks a join.
-    """
-    folder = run_folder(df.sparkSession, job)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
