@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from tickvault.session import run_folder
 from tickvault.sources.topic import stream_topic
 from tickvault.streaming.runner import run_fanout
@@ -55,3 +57,22 @@ def test_state_partitions_are_set_only_while_starting(spark):
     with starting_with_state_partitions(spark, 3):
         assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
+def test_a_late_quote_never_replaces_a_newer_one(spark):
+    """The tickers are made up for the test; the table is read after each of three starts."""
+    from tickvault.plans.streams import QUOTE_TABLE, run_latest_quotes
+    from tickvault.schemas import TOPIC_RECORD
+    from tickvault.streaming.current import read_current
+
+    run = run_folder(spark, "quotes_test")
+    arrivals = [("10:05", "100", "BTC-USD"), ("10:01", "90", "BTC-USD"), ("10:09", "110", "ETH-USD")]
+    seen = []
+    for offset, (minute, price, product) in enumerate(arrivals):
+        value = f'{{"type":"ticker","product_id":"{product}","price":"{price}","time":"2025-03-01T{minute}:00Z"}}'
+        at = dt.datetime(2025, 3, 1, 11, offset)
+        record = (None, value.encode(), "trades.raw", 0, offset, at, 0)
+        spark.createDataFrame([record], TOPIC_RECORD).write.mode("append").parquet(f"{run}/topic")
+        run_latest_quotes(spark, f"{run}/topic", f"{run}/quotes", f"{run}/c", {"availableNow": True}).awaitTermination()
+        seen.append({row.product_id: row.price for row in read_current(spark, f"{run}/quotes", QUOTE_TABLE).collect()})
+    assert seen == [{"BTC-USD": "100"}, {"BTC-USD": "100"}, {"BTC-USD": "100", "ETH-USD": "110"}]

@@ -9,15 +9,14 @@ from collections import Counter, defaultdict
 from pyspark.sql import functions as F
 
 from tickvault.operators.offsets import assign_offsets
-from tickvault.plans import compaction, feed, landing, mock
+from tickvault.plans import compaction, feed, landing, mock, streams
 from tickvault.schemas import TRADE_FIELDS
 from tickvault.session import run_folder
 from tickvault.sinks.bronze import bronze_trades_path, read_bronze
 from tickvault.sources.captured import read_product_lists
 from tickvault.sources.products import resolve_products
 from tickvault.sources.synthetic import synthetic_trades
-from tickvault.sinks.topic import write_topic_files
-from tickvault.sources.topic import read_topic, stream_topic
+from tickvault.sources.topic import read_topic
 
 
 def _check_partition_offsets(rows):
@@ -120,23 +119,47 @@ def test_backfill_from_offsets_uses_its_own_root(spark, sf0001):
     assert landing.read_landed(spark, f"{run}/none").count() == 0
 
 
-def test_segmented_topic_caps_every_micro_batch(spark, sf001):
+def test_capped_stream_keeps_the_cap_and_the_order_of_offsets(spark, sf001):
     run = run_folder(spark, "segments_test")
-    cap = 700
-    write_topic_files(read_topic(spark, f"{sf001}/raw_messages.parquet"), f"{run}/topic", segment_records=cap)
-    stream = stream_topic(spark, f"{run}/topic", max_files_per_trigger=1)
-    query = (
-        stream.writeStream.format("parquet")
-        .option("path", f"{run}/out")
-        .option("checkpointLocation", f"{run}/ckpt")
-        .trigger(availableNow=True)
-        .start()
-    )
+    cap, batches = 700, []
+
+    def note(batch, batch_id):
+        batches.append((batch.rdd.getNumPartitions(), [(r.partition, r.offset) for r in batch.select("partition", "offset").collect()]))
+
+    stream = streams.capped_stream(spark, f"{sf001}/raw_messages.parquet", f"{run}/topic", cap)
+    query = stream.writeStream.foreachBatch(note).option("checkpointLocation", f"{run}/ckpt").trigger(availableNow=True).start()
     query.awaitTermination()
-    sizes = [p["numInputRows"] for p in query.recentProgress]
-    assert sizes and max(sizes) <= cap
-    total = spark.read.parquet(f"{sf001}/raw_messages.parquet").count()
-    assert sum(sizes) == total == spark.read.parquet(f"{run}/out").count()
+    assert max(len(rows) for _, rows in batches) <= cap
+    assert all(tasks > 1 for tasks, rows in batches if len(rows) > cap // 2)
+    newest = {}
+    for _, rows in batches:
+        for partition in {p for p, _ in rows}:
+            offsets = [o for p, o in rows if p == partition]
+            assert min(offsets) >= newest.get(partition, 0)
+            newest[partition] = max(offsets)
+    captured = spark.read.parquet(f"{sf001}/raw_messages.parquet").select("partition", "offset").collect()
+    assert sorted(row for _, rows in batches for row in rows) == sorted(map(tuple, captured))
+
+
+def test_readers_of_the_view_see_rows_landed_during_compaction(spark, sf0001):
+    root = run_folder(spark, "compaction_view_test")
+    records = read_topic(spark, f"{sf0001}/raw_messages.parquet")
+    table = bronze_trades_path(root)
+    landing.land_batch(records.where("partition = 0"), root, clock=F.lit("2025-03-01 12:00:00").cast("timestamp"))
+    landing.land_batch(records.where("partition = 1"), root)
+    listed = read_bronze(spark, table)
+    plan = compaction.compact_table(spark, table, f"{root}/compacted", listed=listed)
+    assert len(plan) == 2
+    landing.land_batch(records.where("partition = 2"), root)  # lands before the switch
+    spark.sql(f"CREATE OR REPLACE VIEW landed_trades AS SELECT * FROM parquet.`{table}`")
+    compaction.point_view(spark, "landed_trades", table, f"{root}/compacted", list(plan), listed.inputFiles())
+    begun = spark.table("landed_trades")
+    want = sorted(map(tuple, read_bronze(spark, table).collect()), key=repr)
+    assert sorted(map(tuple, begun.collect()), key=repr) == want
+    compaction.compact_behind_view(spark, "landed_trades", table, f"{root}/again")
+    assert sorted(map(tuple, begun.collect()), key=repr) == want
+    assert sorted(map(tuple, spark.table("landed_trades").collect()), key=repr) == want
+    assert any("/again/" in file for file in spark.table("landed_trades").inputFiles())
 
 
 def test_compaction_copies_only_closed_dates(spark, sf001):

@@ -9,15 +9,16 @@ at the new one, so they see the whole table before or after compaction, never
 a mix.  The old files are left in place for the owner's retention policy;
 compaction never deletes anything it did not write.
 
-The landing job only ever appends to the current UTC ingest date.  Run
-compaction on dates before it (``before``): those partitions no longer change,
-so no row committed while compaction runs is lost or doubled.
+Readers that use a catalog view are switched by :func:`compact_behind_view`.  The
+view adds to the copy whatever the landing job has appended since the
+compaction listed its files, so no row is lost or doubled.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import math
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,12 +59,14 @@ def compact_table(
     compacted: str,
     target_bytes: int = TARGET_FILE_BYTES,
     before: dt.date | None = None,
+    listed: DataFrame | None = None,
 ) -> dict[str, int]:
     """Write a copy of ``table`` to ``compacted`` with files near ``target_bytes``.
 
     ``compacted`` must be a new folder.  With ``before``, only ingest dates
-    earlier than it are copied (the closed partitions).  Returns the number of
-    files written per ingest date.
+    earlier than it are copied (the closed partitions).  ``listed`` is the table
+    as :func:`read_bronze` listed it earlier, by default as it is now.  Returns the
+    number of files written per ingest date.
     """
     sizes = partition_sizes(spark, table)
     plan = {
@@ -80,7 +83,8 @@ def compact_table(
     day_text = F.col("ingest_date").cast("string")
     files_per_day = F.create_map(*[x for day, n in plan.items() for x in (F.lit(day), F.lit(n))])
     base_per_day = F.create_map(*[x for day, b in first_file.items() for x in (F.lit(day), F.lit(b))])
-    rows = read_bronze(spark, table).where(day_text.isin(list(plan)))
+    listed = read_bronze(spark, table) if listed is None else listed
+    rows = listed.where(day_text.isin(list(plan)))
     bucket = F.pmod(F.xxhash64("kafka_topic", "kafka_partition", "kafka_offset"), files_per_day[day_text])
     file_number = base_per_day[day_text] + bucket
     (
@@ -93,12 +97,56 @@ def compact_table(
     return plan
 
 
+def point_view(spark: SparkSession, view: str, table: str, compacted: str, days: list[str], rewritten: list[str]) -> None:
+    """Make ``view`` show ``compacted`` plus what ``table`` holds beyond the ``rewritten`` files.
+
+    Replacing a view is one step in the catalog: a query sees the old files or the new ones.  Of the
+    compacted ``days``, all that ended over an hour ago are taken from the copy alone.  Files can
+    still be added to the others, so there the view leaves out the rewritten files by name.
+    """
+    open_since = (dt.datetime.now(dt.timezone.utc) - dt.timedelta(hours=1)).date().isoformat()
+    closed = [day for day in days if day < open_since]
+    still_open = [day for day in days if day >= open_since]
+    names = [file.rsplit("/", 1)[1] for file in rewritten if any(f"ingest_date={day}/" in file for day in still_open)]
+    columns = ", ".join(f"`{name}`" for name in BRONZE_COLUMNS)
+    conditions = []
+    if closed:
+        conditions.append(f"ingest_date NOT IN ({', '.join(f"DATE '{day}'" for day in closed)})")
+    if names:
+        conditions.append(f"_metadata.file_name NOT IN ({', '.join(f"'{name}'" for name in names)})")
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} FROM parquet.`{compacted}` "
+        f"UNION ALL SELECT {columns} FROM parquet.`{table}` WHERE {' AND '.join(conditions)}"
+    )
+
+
+def compact_behind_view(
+    spark: SparkSession,
+    view: str,
+    table: str,
+    compacted: str,
+    target_bytes: int = TARGET_FILE_BYTES,
+    before: dt.date | None = None,
+) -> dict[str, int]:
+    """Compact ``table`` into the new folder ``compacted``, then switch the readers of ``view`` to it.
+
+    The landing job may go on appending to ``table``.  Returns the files written per ingest date;
+    with nothing to compact the view stays as it is.
+    """
+    listed = read_bronze(spark, table)
+    plan = compact_table(spark, table, compacted, target_bytes, before, listed)
+    if plan:
+        point_view(spark, view, table, compacted, list(plan), listed.inputFiles())
+    return plan
+
+
 def bronze_compaction(spark: SparkSession, tables_dir: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """Land the raw topic in batch, compact the good table into a new copy, and read that back."""
+    """Land the raw topic in batch, compact the good table, and read it through the view that was switched."""
     prepare(spark)
     run = run_folder(spark, "bronze_compaction")
     land_batch(read_topic(spark, table_path(tables_dir, RAW_TABLE)), f"{run}/data")
-    table = bronze_trades_path(f"{run}/data")
-    compacted = f"{run}/compacted/bronze/trades"
-    compact_table(spark, table, compacted, target_bytes)
-    return read_bronze(spark, compacted)
+    view = f"bronze_trades_{uuid.uuid4().hex}"
+    compact_behind_view(spark, view, bronze_trades_path(f"{run}/data"), f"{run}/compacted", target_bytes)
+    table = spark.table(view)
+    spark.sql(f"DROP VIEW {view}")
+    return table

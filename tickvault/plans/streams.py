@@ -6,9 +6,9 @@ same functions take a ``trigger`` for continuous runs.  Outputs are written
 through checkpointed sinks, so a restart on the same checkpoint neither loses
 nor repeats a micro-batch.
 
-Silver, ticker and hourly tables are incremental: each micro-batch is reduced
-with batch code and stored as one idempotent part (see
-:mod:`tickvault.streaming.incremental`); the table view merges the parts.
+The latest quotes and the hourly volume are small tables that a stream keeps
+current (:mod:`tickvault.streaming.current`).  Silver is stored as one idempotent
+part per micro-batch, merged when read (:mod:`tickvault.streaming.incremental`).
 """
 
 from __future__ import annotations
@@ -27,11 +27,12 @@ from tickvault.operators.dedup import distinct_record_stream
 from tickvault.operators.gaps import missing_runs
 from tickvault.plans.feed import FRAMES_TABLE, MESSAGE_COLUMNS, PRODUCTS_TABLE, ingest_frames
 from tickvault.schemas import TOPIC_RECORD
-from tickvault.session import prepare, run_folder, table_path
-from tickvault.sinks.topic import write_topic_files
+from tickvault.session import prepare, run_folder, stored, table_path
+from tickvault.sinks.topic import write_topic_segments
 from tickvault.sources.captured import read_product_lists, stream_frames
 from tickvault.sources.products import resolve_products
 from tickvault.sources.topic import as_text, read_topic, stream_topic
+from tickvault.streaming.current import read_current, start_current
 from tickvault.streaming.incremental import latest_by, read_parts, start_incremental
 from tickvault.streaming.runner import DRAIN_TRIGGER, await_all, starting_with_state_partitions
 
@@ -67,23 +68,30 @@ def topic_stream_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _scan_records(spark, tables_dir, "topic_stream_scan")
 
 
-def rate_limited_scan(
-    spark: SparkSession, tables_dir: str, cap: int | None = 5000
-) -> DataFrame:
+def capped_stream(spark: SparkSession, topic_path: str, segments_path: str, cap: int) -> DataFrame:
+    """A captured topic as a stream of at most ``cap`` records per micro-batch, in offset order.
+
+    The topic is first laid out below ``segments_path`` in small segments.  Each micro-batch takes the
+    next few of them, one for each core, so that all cores read.  On Kafka, ``maxOffsetsPerTrigger``
+    does the same (see :func:`tickvault.sources.topic.kafka_options`).
+    """
+    if cap < 1:
+        raise ValueError("cap must be at least 1")
+    segments = min(cap, spark.sparkContext.defaultParallelism)
+    write_topic_segments(read_topic(spark, topic_path), segments_path, cap // segments)
+    return stream_topic(spark, segments_path, max_files_per_trigger=segments)
+
+
+def rate_limited_scan(spark: SparkSession, tables_dir: str, cap: int | None = 5000) -> DataFrame:
     """The raw topic read as a stream taking at most ``cap`` records per micro-batch, drained.
 
-    On Kafka the cap is ``maxOffsetsPerTrigger`` (see
-    :func:`tickvault.sources.topic.kafka_options`).  On the file transport the
-    captured topic is laid out as segments of at most ``cap`` records and the
-    stream takes one segment per micro-batch.  ``cap=None`` reads without a cap.
+    ``cap=None`` reads without a cap.
     """
+    if cap is None:
+        return _scan_records(spark, tables_dir, "rate_limited_scan")
     prepare(spark)
     run = run_folder(spark, "rate_limited_scan")
-    topic_path = table_path(tables_dir, RAW_TABLE)
-    if cap:
-        write_topic_files(read_topic(spark, topic_path), f"{run}/segments", segment_records=cap)
-        topic_path = f"{run}/segments"
-    stream = stream_topic(spark, topic_path, max_files_per_trigger=1 if cap else None)
+    stream = capped_stream(spark, table_path(tables_dir, RAW_TABLE), f"{run}/segments", cap)
     _drain_to_files(stream, f"{run}/records", f"{run}/checkpoint")
     return spark.read.schema(TOPIC_RECORD).parquet(f"{run}/records")
 
@@ -370,24 +378,22 @@ def candle_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trade_candles_1m(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One-minute candles per product from the Silver trades of the raw topic."""
-    return candles_of(silver_trade_dedup(spark, tables_dir))
+    """One-minute candles per product from the Silver trades of the raw topic, appended to a table.
+
+    The input has ended, so each candle is written once and the last minutes are there.
+    """
+    return stored(candles_of(silver_trade_dedup(spark, tables_dir)), "candles")
 
 
 # -- latest ticker quote -----------------------------------------------------------------------
 
-QUOTE_PART = (
+QUOTE_TABLE = (
     "product_id string, rank struct<event_time:timestamp,kafka_timestamp:timestamp,"
     "kafka_partition:int,kafka_offset:bigint>, price string, best_bid string, "
     "best_ask string, sequence bigint"
 )
 
 
-def ticker_records(records: DataFrame, horizon: str | None = None) -> DataFrame:
-    """Ticker messages of a record stream, one per record, with the quote fields."""
-    return ticker_fields(distinct_record_stream(records, horizon=horizon))
-
-
 def ticker_fields(records: DataFrame) -> DataFrame:
     """Ticker messages of a record table or stream with the quote fields (no deduplication)."""
     parsed = B.payload_parse(B.envelope_project(records))
@@ -414,14 +420,23 @@ def latest_quotes(quotes: DataFrame) -> DataFrame:
     return latest_by(quotes, ["product_id"], ["rank"])
 
 
+def run_latest_quotes(
+    spark: SparkSession, topic_path: str, table: str, checkpoint: str, trigger: Mapping | None = None
+):
+    """Start the quote query: each micro-batch of the topic is merged into the table of latest quotes.
+
+    A late or repeated quote never replaces a newer one, so records need no deduplication.
+    """
+    return start_current(latest_quotes(ticker_fields(stream_topic(spark, topic_path))), table, checkpoint, trigger)
+
+
 def latest_ticker_quote(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upserted table of the latest ticker quote per product, from the raw topic stream."""
     prepare(spark)
     run = run_folder(spark, "latest_ticker_quote")
-    stream = ticker_records(stream_topic(spark, table_path(tables_dir, RAW_TABLE)))
-    query = start_incremental(stream, latest_quotes, f"{run}/parts", f"{run}/checkpoint", DRAIN_TRIGGER)
-    await_all([query])
-    table = latest_quotes(read_parts(spark, f"{run}/parts", QUOTE_PART).drop("batch_id"))
+    topic_path = table_path(tables_dir, RAW_TABLE)
+    await_all([run_latest_quotes(spark, topic_path, f"{run}/quotes", f"{run}/checkpoint", DRAIN_TRIGGER)])
+    table = read_current(spark, f"{run}/quotes", QUOTE_TABLE)
     return table.select(
         "product_id",
         F.col("rank.event_time").alias("event_time"),
@@ -436,16 +451,16 @@ def latest_ticker_quote(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- hourly arrival volume ---------------------------------------------------------------------
 
-VOLUME_PART = (
+VOLUME_TABLE = (
     "window_start timestamp, partition int, messages bigint, corrupt bigint, "
     "null_keys bigint, value_bytes bigint"
 )
 
 
-def arrival_part(batch: DataFrame) -> DataFrame:
-    """One micro-batch of records counted per broker hour and partition."""
+def hourly_volume(records: DataFrame) -> DataFrame:
+    """Records of a table or stream counted per broker hour and partition."""
     text = utf8_text(F.col("value"))
-    flagged = batch.withColumn("is_corrupt", ~is_single_object(text, parse_wrapped(text)))
+    flagged = records.withColumn("is_corrupt", ~is_single_object(text, parse_wrapped(text)))
     return flagged.groupBy(hour_start(F.col("timestamp")).alias("window_start"), "partition").agg(
         F.count(F.lit(1)).alias("messages"),
         F.count(F.when(F.col("is_corrupt"), F.lit(1))).alias("corrupt"),
@@ -454,18 +469,10 @@ def arrival_part(batch: DataFrame) -> DataFrame:
     )
 
 
-def arrival_volume_view(parts: DataFrame) -> DataFrame:
-    """Hourly volume: the per-batch counts summed."""
-    return parts.groupBy("window_start", "partition").agg(
-        *[F.sum(c).cast("bigint").alias(c) for c in ("messages", "corrupt", "null_keys", "value_bytes")]
-    )
-
-
 def arrival_volume_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages, corrupt messages, null keys and bytes per broker hour and partition, as a stream."""
     prepare(spark)
     run = run_folder(spark, "arrival_volume_hourly")
     records = distinct_record_stream(stream_topic(spark, table_path(tables_dir, RAW_TABLE)))
-    query = start_incremental(records, arrival_part, f"{run}/parts", f"{run}/checkpoint", DRAIN_TRIGGER)
-    await_all([query])
-    return arrival_volume_view(read_parts(spark, f"{run}/parts", VOLUME_PART))
+    await_all([start_current(hourly_volume(records), f"{run}/volume", f"{run}/checkpoint", DRAIN_TRIGGER)])
+    return read_current(spark, f"{run}/volume", VOLUME_TABLE)
