@@ -1,19 +1,15 @@
 """Removing repeated capture rows of one broker record.
 
 Captures of a topic can overlap, so the same record (topic, partition, offset)
-may appear as several identical rows.  A plain ``dropDuplicates`` shuffles
-every full row, message bodies included.  Repeats are rare, so the batch path
-first finds the repeated keys by shuffling only the three key columns, then
-deduplicates just the rows under those keys.  The repeated-key set is
-broadcast only when its counted size is under a limit; past it the plain
-shuffle is used.  Streams use state bounded by a watermark instead.
+may appear as several identical rows.  Finding the repeated records moves only
+their small keys; message bodies stay where they are as long as the set of
+repeated records is small enough in bytes to be sent to every task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,68 +20,31 @@ RECORD_ID = ("topic", "partition", "offset")
 #: Column holding (file, row index) of a captured row, when the reader adds it.
 POSITION = "_pos"
 
-#: Largest repeated-key set broadcast to every task (three small columns each).
-BROADCAST_KEY_LIMIT = 2_000_000
 
+def _repeated_keys(records: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return records.groupBy(*keys).count().where(F.col("count") > 1).select(*keys)
 
-def distinct_records(
-    records: DataFrame,
-    keys: Sequence[str] = RECORD_ID,
-    broadcast_limit: int = BROADCAST_KEY_LIMIT,
-) -> DataFrame:
+
+def distinct_records(records: DataFrame, keys: Sequence[str] = RECORD_ID) -> DataFrame:
     """One row per key of a bounded table whose repeats under a key are identical.
 
     When ``records`` carries :data:`POSITION` (file and row of each captured
-    row, see :func:`tickvault.sources.topic.read_topic`), the copy to keep is
-    chosen by position: keys and positions are small columns, and the full rows
-    are read once and filtered with a broadcast join, with no shuffle of
-    message bodies and no second scan.  Without positions, repeated rows are
-    split off and deduplicated on their own.
+    row, see :func:`tickvault.sources.topic.read_topic`), the first copy by
+    position stays and the others are filtered out.  Rows without positions
+    are shuffled whole.
     """
     keys = list(keys)
-    repeated = (
-        records.groupBy(*keys).count().where(F.col("count") > 1).select(*keys)
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    n_repeated = repeated.count()
-    positioned = POSITION in records.columns
-    if n_repeated == 0:
-        repeated.unpersist()
-        return records.drop(POSITION)
-    if n_repeated > broadcast_limit:
-        repeated.unpersist()
-        return records.dropDuplicates(keys).drop(POSITION)
-    if positioned:
-        keep = (
-            records.select(*keys, POSITION)
-            .join(F.broadcast(repeated), keys, "left_semi")
-            .groupBy(*keys)
-            .agg(F.min(POSITION).alias("_keep"))
-        )
-        marked = records.join(F.broadcast(keep), keys, "left")
-        return marked.where(
-            F.col("_keep").isNull() | (F.col(POSITION) == F.col("_keep"))
-        ).drop("_keep", POSITION)
-    marked = records.join(
-        F.broadcast(repeated.withColumn("_repeated", F.lit(True))), keys, "left"
-    )
-    single = marked.where(F.col("_repeated").isNull()).drop("_repeated")
-    once = marked.where(F.col("_repeated")).drop("_repeated").dropDuplicates(keys)
-    return single.unionByName(once)
+    if POSITION not in records.columns:
+        return records.dropDuplicates(keys)
+    places = records.select(*keys, POSITION)
+    first = places.join(_repeated_keys(records, keys), keys, "left_semi").groupBy(*keys).agg(F.min(POSITION).alias("_first"))
+    marked = checked_join(records, first, keys, "left")
+    return marked.where(F.col("_first").isNull() | (F.col(POSITION) == F.col("_first"))).drop("_first", POSITION)
 
 
-def repeated_rows(
-    records: DataFrame,
-    keys: Sequence[str] = RECORD_ID,
-    broadcast_limit: int = BROADCAST_KEY_LIMIT,
-) -> DataFrame:
-    """The rows of ``records`` whose key is held by more than one row.
-
-    Keys are counted on the key columns alone; the repeated-key set is
-    broadcast when its counted size allows, else joined with a shuffle.
-    """
-    keys = list(keys)
-    repeated = records.groupBy(*keys).count().where(F.col("count") > 1).select(*keys)
-    return checked_join(records, repeated, keys, "left_semi", broadcast_limit)
+def repeated_rows(records: DataFrame, keys: Sequence[str] = RECORD_ID) -> DataFrame:
+    """The rows of ``records`` whose key is held by more than one row."""
+    return checked_join(records, _repeated_keys(records, list(keys)), list(keys), "left_semi")
 
 
 def distinct_record_stream(

@@ -1,31 +1,18 @@
-"""Joins that broadcast a side only after checking its size."""
+"""Joins with a side whose size is known before the join is planned."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 
-#: Rows of a side that may be broadcast to every task.
-BROADCAST_ROW_LIMIT = 1_000_000
+from tickvault.session import stored
 
 
-def checked_join(
-    big: DataFrame,
-    small: DataFrame,
-    on: Sequence[str] | Column,
-    how: str = "inner",
-    limit: int = BROADCAST_ROW_LIMIT,
-) -> DataFrame:
-    """Join ``big`` with ``small``, broadcasting ``small`` only when it has at most ``limit`` rows.
+def checked_join(big: DataFrame, small: DataFrame, on: Sequence[str] | Column, how: str = "inner") -> DataFrame:
+    """Join ``big`` with ``small``, which is computed first and written below the checkpoint root.
 
-    ``small`` is counted once and kept (memory, spilling to disk) so the join
-    does not compute it again.  Past the limit both sides are shuffled on the
-    join keys.
+    Spark then knows the bytes of ``small``: it broadcasts it within
+    ``spark.sql.autoBroadcastJoinThreshold`` and shuffles both sides beyond that.
     """
-    kept = small.persist(StorageLevel.MEMORY_AND_DISK)
-    n = kept.count()
-    if n <= limit:
-        return big.join(kept.hint("broadcast"), on, how)
-    return big.join(kept.hint("shuffle_hash"), on, how)
+    return big.join(stored(small, "join_side"), on, how)
