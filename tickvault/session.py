@@ -10,6 +10,8 @@ uses for tables.  Tests set ``spark.checkpoint.dir`` to a scratch folder.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,6 +26,8 @@ _SESSION_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Apply the settings every tickvault plan relies on."""
@@ -58,13 +62,26 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/tickvault/{job}/{uuid.uuid4().hex}"
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark delete the shuffle files of each query in this block when the query ends."""
+    previous = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, previous)
+
+
 def stored(df: DataFrame, job: str) -> DataFrame:
     """``df`` written once below the checkpoint root and read back.
 
-    What follows restarts from the files if executors are lost, and Spark knows their size.
+    What follows restarts from the files if executors are lost, and Spark knows their size.  The
+    shuffles behind ``df`` are not needed again, so a job of many steps holds those of one at a time.
     """
     folder = run_folder(df.sparkSession, job)
-    df.write.parquet(folder)
+    with _freeing_shuffles(df.sparkSession):
+        df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
