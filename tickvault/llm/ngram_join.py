@@ -172,12 +172,12 @@ def _full_sets(docs: DataFrame, named: DataFrame, words: int) -> DataFrame:
 
     texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc"), F.col("text").cast("binary"))
     texts = texts.withColumn("bit", bit)
-    return stored(texts.mapInArrow(shingled, "doc long, size long, tokens array<long>").where("size > 0"), _JOB)
+    return texts.mapInArrow(shingled, "doc long, size long, tokens array<long>").where("size > 0")
 
 
 def _linked(docs: DataFrame, pairs: DataFrame, words: int, similar_percent: int) -> DataFrame:
     """The pairs that share enough tokens in their long prefixes and, if so, in their full sets."""
-    full = _full_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc")), words)
+    full = stored(_full_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc")), words), _JOB)
     both = pairs
     for side in ("a", "b"):
         left_out = F.expr(f"cast(ceil(size * {similar_percent} / 100) - 1 - floor(size / {_LONGER}) AS int)")
