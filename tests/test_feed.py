@@ -215,8 +215,36 @@ def test_feed_stream_equals_batch_and_restart_publishes_nothing(spark, sf001):
     frames = f"{sf001}/feed_frames.parquet"
     for _ in range(2):
         await_all(streams.run_feed_ingest(spark, frames, products, run, f"{run}/ckpt", clock, DRAIN_TRIGGER))
-    streamed = spark.read.parquet(f"{run}/outbox").select(*feed.MESSAGE_COLUMNS)
+    streamed = streams.published_messages(spark, f"{run}/topics")
     batch, _ = feed.ingest_frames(spark.read.parquet(frames), products, clock=clock)
     batch = batch.select(*feed.MESSAGE_COLUMNS)
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_published_feed_lands_in_bronze(spark, sf0001):
+    """Both topics are read back as any topic is: each message lands once, with its own value."""
+    from tickvault.plans import streams
+    from tickvault.plans.landing import land_batch, read_landed
+    from tickvault.session import run_folder
+    from tickvault.sources.captured import read_product_lists
+    from tickvault.sources.products import resolve_products
+    from tickvault.sources.topic import read_topic
+    from tickvault.streaming.runner import DRAIN_TRIGGER, await_all
+
+    run = run_folder(spark, "feed_landing_test")
+    products = resolve_products(read_product_lists(spark, f"{sf0001}/product_lists.parquet"))
+    clock = F.lit("2025-03-01 00:00:00").cast("timestamp")
+    frames = f"{sf0001}/feed_frames.parquet"
+    await_all(streams.run_feed_ingest(spark, frames, products, run, f"{run}/ckpt", clock, DRAIN_TRIGGER))
+    sent = read_topic(spark, f"{run}/topics")
+    rows = sent.collect()
+    assert {row.topic for row in rows} == {"trades.raw", "trades.raw.dlq"}
+    assert len({(row.topic, row.partition, row.offset) for row in rows}) == len(rows)
+    homes = {}
+    for row in rows:
+        assert row.key is None or homes.setdefault((row.topic, bytes(row.key)), row.partition) == row.partition
+    land_batch(sent, f"{run}/data")
+    landed = read_landed(spark, f"{run}/data").collect()
+    want = sorted((row.topic, row.partition, row.offset, bytes(row.value).decode()) for row in rows)
+    assert sorted((r.kafka_topic, r.kafka_partition, r.kafka_offset, r.raw_json) for r in landed) == want

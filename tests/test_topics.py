@@ -91,6 +91,18 @@ def test_mock_feed_round_trips_through_bronze(spark, sf0001):
     assert got == want
 
 
+def test_mock_feed_publishes_every_message_it_returns(spark, sf0001):
+    run = run_folder(spark, "mock_feed_test")
+    returned = mock.mock_trade_feed(spark, sf0001, n=300, seed=5, out_root=run).collect()
+    sent = read_topic(spark, f"{run}/trades.raw").collect()
+    assert Counter((bytes(r.message_key), bytes(r.message_value)) for r in returned) == Counter(
+        (bytes(r.key), bytes(r.value)) for r in sent
+    )
+    for partition in {r.partition for r in sent}:
+        offsets = sorted(r.offset for r in sent if r.partition == partition)
+        assert offsets == list(range(len(offsets)))
+
+
 def test_compaction_keeps_rows_and_reduces_files(spark, sf001):
     root = run_folder(spark, "compaction_test")
     landing.land_batch(read_topic(spark, f"{sf001}/raw_messages.parquet").repartition(40), root)

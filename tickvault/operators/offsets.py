@@ -25,14 +25,15 @@ from tickvault.session import ensure_rdd_checkpoint_dir
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 
 
-def key_partition(key: Column, fallback: Sequence[Column], partitions: int) -> Column:
+def key_partition(key: Column, fallback: Sequence[Column], partitions: int | Column) -> Column:
     """Topic partition of a message: a hash of its key, so one key stays in one partition.
 
     Messages without a key are spread by a hash of ``fallback`` columns.
     """
-    return F.when(
-        key.isNotNull(), F.pmod(F.xxhash64(key), F.lit(partitions))
-    ).otherwise(F.pmod(F.xxhash64(*fallback), F.lit(partitions))).cast("int")
+    count = partitions if isinstance(partitions, Column) else F.lit(partitions)
+    return F.when(key.isNotNull(), F.pmod(F.xxhash64(key), count)).otherwise(
+        F.pmod(F.xxhash64(*fallback), count)
+    ).cast("int")
 
 
 def assign_offsets(

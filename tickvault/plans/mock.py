@@ -13,7 +13,7 @@ from tickvault.operators.messages import json_bytes, message_key, trade_struct
 from tickvault.operators.quality import trade_reason
 from tickvault.plans.landing import land_batch, read_landed
 from tickvault.schemas import DLQ_TOPIC, RAW_TOPIC, RAW_TOPIC_PARTITIONS, TRADE_FIELDS
-from tickvault.session import prepare, run_folder, table_path
+from tickvault.session import prepare, run_folder, stored, table_path
 from tickvault.sinks.topic import to_topic_records, write_topic_files
 from tickvault.sources.captured import read_product_lists
 from tickvault.sources.products import resolve_products
@@ -66,6 +66,23 @@ def synthetic_trades(
     return _generated(spark, tables_dir, n, seed, list_name, clock)
 
 
+def publish_mock_trades(spark: SparkSession, trades: DataFrame, out_root: str, clock: Column) -> DataFrame:
+    """Send generated trades to the file topic ``<out_root>/trades.raw``, keyed by product; return the messages.
+
+    The messages are stored first, so the topic and the result carry the same ingest times.
+    """
+    messages = stored(mock_messages(trades), "mock_messages")
+    outgoing = messages.where(F.col("topic") == RAW_TOPIC).select(
+        "row_index",
+        "topic",
+        F.col("message_key").alias("key"),
+        F.col("message_value").alias("value"),
+    )
+    records = to_topic_records(spark, outgoing, RAW_TOPIC_PARTITIONS, ("row_index",), clock)
+    write_topic_files(records, f"{out_root}/{RAW_TOPIC}")
+    return messages
+
+
 def mock_trade_feed(
     spark: SparkSession,
     tables_dir: str,
@@ -73,9 +90,15 @@ def mock_trade_feed(
     seed: int = 42,
     list_name: str = "default",
     clock: Column | None = None,
+    out_root: str | None = None,
 ) -> DataFrame:
-    """Generated trades validated and encoded for the trade topic, keyed by product."""
-    return mock_messages(_generated(spark, tables_dir, n, seed, list_name, clock))
+    """Generated trades, validated and published to the trade topic below ``out_root``, keyed by product.
+
+    Without ``out_root`` the topic gets a folder of its own below the checkpoint root.
+    """
+    clock = F.current_timestamp() if clock is None else clock
+    trades = _generated(spark, tables_dir, n, seed, list_name, clock)
+    return publish_mock_trades(spark, trades, out_root or run_folder(spark, "mock_trade_feed"), clock)
 
 
 def synthetic_to_bronze(
@@ -87,19 +110,7 @@ def synthetic_to_bronze(
     clock: Column | None = None,
 ) -> DataFrame:
     """Generate, publish to a file topic and land that topic into Bronze, end to end."""
-    clock = F.current_timestamp() if clock is None else clock
-    started = spark.range(1).select(clock.cast("timestamp").alias("t")).first()["t"]
-    fixed_clock = F.lit(started)
-    messages = mock_messages(_generated(spark, tables_dir, n, seed, list_name, fixed_clock))
     run = run_folder(spark, "synthetic_to_bronze")
-    outgoing = messages.where(F.col("topic") == RAW_TOPIC).select(
-        "row_index",
-        "topic",
-        F.col("message_key").alias("key"),
-        F.col("message_value").alias("value"),
-    )
-    records = to_topic_records(spark, outgoing, RAW_TOPIC_PARTITIONS, ("row_index",), fixed_clock)
-    topic_path = f"{run}/{RAW_TOPIC}"
-    write_topic_files(records, topic_path)
-    land_batch(read_topic(spark, topic_path), f"{run}/data")
+    mock_trade_feed(spark, tables_dir, n, seed, list_name, clock, run)
+    land_batch(read_topic(spark, f"{run}/{RAW_TOPIC}"), f"{run}/data")
     return read_landed(spark, f"{run}/data")

@@ -25,8 +25,9 @@ from tickvault.functions.times import hour_start, parse_event_time
 from tickvault.operators import bronze as B
 from tickvault.operators.dedup import distinct_record_stream
 from tickvault.operators.gaps import missing_runs
+from tickvault.operators.offsets import key_partition
 from tickvault.plans.feed import FRAMES_TABLE, MESSAGE_COLUMNS, PRODUCTS_TABLE, ingest_frames
-from tickvault.schemas import TOPIC_RECORD
+from tickvault.schemas import DLQ_TOPIC_PARTITIONS, RAW_TOPIC, RAW_TOPIC_PARTITIONS, TOPIC_RECORD
 from tickvault.session import prepare, run_folder, stored, table_path
 from tickvault.sinks.topic import write_topic_segments
 from tickvault.sources.captured import read_product_lists, stream_frames
@@ -34,7 +35,7 @@ from tickvault.sources.products import resolve_products
 from tickvault.sources.topic import as_text, read_topic, stream_topic
 from tickvault.streaming.current import read_current, start_current
 from tickvault.streaming.incremental import latest_by, read_parts, start_incremental
-from tickvault.streaming.runner import DRAIN_TRIGGER, await_all, starting_with_state_partitions
+from tickvault.streaming.runner import DRAIN_TRIGGER, LIVE_TRIGGER, await_all, starting_with_state_partitions
 
 RAW_TABLE = "raw_messages"
 
@@ -111,6 +112,30 @@ def topic_batch_scan(spark: SparkSession, tables_dir: str, topic: str = "trades.
 # -- frame feed --------------------------------------------------------------------------------
 
 
+#: Room for the trades of one frame between its first offset and that of the next frame.
+_OFFSETS_PER_FRAME = 1 << 20
+
+
+def frame_topic_records(messages: DataFrame, sent_at: Column) -> DataFrame:
+    """Outgoing messages of the frame ingest as topic records; ``frame_id`` and the other columns stay.
+
+    Offsets follow from a message's frame and its place in it.  They rise in arrival order, are the same
+    whenever a frame is read again, and have gaps, as those of a compacted topic do.
+    """
+    raw = F.col("topic") == RAW_TOPIC
+    partitions = F.when(raw, F.lit(RAW_TOPIC_PARTITIONS)).otherwise(F.lit(DLQ_TOPIC_PARTITIONS))
+    place = (F.col("frame_id") * _OFFSETS_PER_FRAME + F.col("trade_index")).cast("bigint")
+    return messages.select(
+        F.col("message_key").alias("key"),
+        F.col("message_value").alias("value"),
+        key_partition(F.col("message_key"), [place], partitions).alias("partition"),
+        place.alias("offset"),
+        sent_at.cast("timestamp").alias("timestamp"),
+        F.lit(0).alias("timestampType"),
+        *[c for c in MESSAGE_COLUMNS if not c.startswith("message_")],
+    )
+
+
 def run_feed_ingest(
     spark: SparkSession,
     frames_path: str,
@@ -120,38 +145,41 @@ def run_feed_ingest(
     clock: Column,
     trigger: Mapping | None = None,
 ):
-    """Start the frame ingest over a frame stream: an outbox query and an undecodable-frames query.
+    """Start the frame ingest over a frame stream: a query that publishes and one for undecodable frames.
 
-    Messages are appended to ``<out_root>/outbox`` partitioned by topic (the
-    file transport of the two topics), undecodable frames to
-    ``<out_root>/undecodable``; each query has its own checkpoint, so a restart
-    publishes nothing twice.  The product list is a static table joined to the
-    stream.
+    Records of the trade and dead-letter topics are appended to the file topic
+    ``<out_root>/topics``, undecodable frames to ``<out_root>/undecodable``.  Each query has its
+    own checkpoint, so a restart publishes nothing twice.  The product list is a static table
+    joined to the stream.
     """
     frames = stream_frames(spark, frames_path)
     messages, undecodable = ingest_frames(frames, products, clock=clock)
     queries = []
-    for df, name, parts in ((messages.select(*MESSAGE_COLUMNS), "outbox", ("topic",)), (undecodable, "undecodable", ())):
+    for df, name in ((frame_topic_records(messages, clock), "topics"), (undecodable, "undecodable")):
         writer = (
             df.writeStream.format("parquet")
             .option("path", f"{out_root}/{name}")
             .option("checkpointLocation", f"{checkpoint_root}/{name}")
             .outputMode("append")
-            .trigger(**dict(trigger or {"processingTime": "2 seconds"}))
+            .trigger(**dict(trigger or LIVE_TRIGGER))
         )
-        if parts:
-            writer = writer.partitionBy(*parts)
         queries.append(writer.start())
     return queries
 
 
+def published_messages(spark: SparkSession, topics_path: str) -> DataFrame:
+    """The messages that the frame ingest has published to the file topic at ``topics_path``."""
+    sent = spark.read.parquet(topics_path)
+    return sent.withColumnsRenamed({"key": "message_key", "value": "message_value"}).select(*MESSAGE_COLUMNS)
+
+
 def feed_ingest_stream(
     spark: SparkSession,
     tables_dir: str,
     list_name: str = "default",
     clock: Column | None = None,
 ) -> DataFrame:
-    """The frame ingest run over frames arriving as a stream, drained; returns the outbox."""
+    """The frame ingest run over frames arriving as a stream, drained; returns what it published."""
     prepare(spark)
     run = run_folder(spark, "feed_ingest_stream")
     clock = F.current_timestamp() if clock is None else clock
@@ -161,7 +189,7 @@ def feed_ingest_stream(
         spark, table_path(tables_dir, FRAMES_TABLE), products, run, f"{run}/checkpoints", F.lit(started), DRAIN_TRIGGER
     )
     await_all(queries)
-    return spark.read.parquet(f"{run}/outbox").select(*MESSAGE_COLUMNS)
+    return published_messages(spark, f"{run}/topics")
 
 
 # -- Silver trades -----------------------------------------------------------------------------
