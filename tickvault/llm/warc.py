@@ -84,15 +84,18 @@ def write_archives(pages: DataFrame, folder: str, date: str | None = None) -> No
     html = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     pages = pages.select(F.col("page_id").cast("long"), "url", html.alias("html"))
     pages = pages.select("*", F.octet_length("html").alias("size"), F.sha1("html").alias("digest"))
+    # Small payloads are never shared, so equal ones need not meet in one task.
+    meets = F.when(F.col("size") >= SHARED_FROM, F.col("digest")).otherwise(F.col("page_id").cast("string"))
     holders = (
         pages.where(F.col("size") >= SHARED_FROM)
         .groupBy("digest")
         .agg(F.max("page_id").alias("holder"), F.count("*").alias("copies"))
         .where("copies > 1")
-        .select("digest", "holder")
+        .select(F.col("digest").alias("meets"), "holder")
     )
     other = F.when(~F.col("page_id").eqNullSafe(F.col("holder")), F.col("holder"))
-    records = pages.join(holders, "digest", "left").select("page_id", "url", "size", "digest", other.alias("refers_to"), "html")
+    records = pages.withColumn("meets", meets).join(holders, "meets", "left")
+    records = records.select("page_id", "url", "size", "digest", other.alias("refers_to"), "html")
     records = records.withColumn("html", F.when(F.col("refers_to").isNull(), F.col("html")))
 
     def written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
