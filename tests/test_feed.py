@@ -248,3 +248,31 @@ def test_published_feed_lands_in_bronze(spark, sf0001):
     landed = read_landed(spark, f"{run}/data").collect()
     want = sorted((row.topic, row.partition, row.offset, bytes(row.value).decode()) for row in rows)
     assert sorted((r.kafka_topic, r.kafka_partition, r.kafka_offset, r.raw_json) for r in landed) == want
+
+
+def test_feed_stream_publishes_frames_of_any_id_once(spark, sf0001):
+    """Large frame ids fit, and a micro-batch that was cut off while it was published is completed."""
+    from tickvault.plans import streams
+    from tickvault.session import run_folder
+    from tickvault.sources.captured import read_product_lists
+    from tickvault.sources.products import resolve_products
+    from tickvault.streaming.runner import DRAIN_TRIGGER, await_all
+
+    run = run_folder(spark, "feed_large_ids_test")
+    frame = '{"type":"market_trades","product_id":"BTC-USD","trades":[{"trade_id":"%d","price":"1","size":"1","side":"BUY"},{}]}'
+    ids = [1, 2**43, 2**43 + 1, 2**63 - 1]
+    rows = [(one, 1, frame % n) for n, one in enumerate(ids)]  # made-up frames
+    frames = spark.createDataFrame(rows, "frame_id long, session_id long, payload string")
+    frames.withColumn("received_at", F.lit("2025-03-01").cast("timestamp")).write.parquet(f"{run}/frames")
+    products = resolve_products(read_product_lists(spark, f"{sf0001}/product_lists.parquet"))
+    clock = F.lit("2025-03-01 00:00:00").cast("timestamp")
+    ingest = [spark, f"{run}/frames", products]
+    await_all(streams.run_feed_ingest(*ingest, f"{run}/whole", f"{run}/ckpt", clock, DRAIN_TRIGGER))
+    whole = spark.read.parquet(f"{run}/whole/topics")
+    sent = sorted(whole.collect(), key=lambda row: (row.topic, row.offset))
+    assert [(row.frame_id, row.trade_index) for row in sent if row.topic == "trades.raw"] == [(one, 0) for one in ids]
+    assert len(sent) == 8 and len({(row.topic, row.partition, row.offset) for row in sent}) == 8
+
+    whole.where(F.col("frame_id") < 2**43 + 1).write.parquet(f"{run}/cut/topics")
+    await_all(streams.run_feed_ingest(*ingest, f"{run}/cut", f"{run}/ckpt_cut", clock, DRAIN_TRIGGER))
+    assert sorted(spark.read.parquet(f"{run}/cut/topics").select(whole.columns).collect(), key=repr) == sorted(sent, key=repr)

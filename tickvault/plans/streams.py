@@ -13,7 +13,7 @@ part per micro-batch, merged when read (:mod:`tickvault.streaming.incremental`).
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,14 +25,14 @@ from tickvault.functions.times import hour_start, parse_event_time
 from tickvault.operators import bronze as B
 from tickvault.operators.dedup import distinct_record_stream
 from tickvault.operators.gaps import missing_runs
-from tickvault.operators.offsets import key_partition
+from tickvault.operators.offsets import assign_offsets, key_partition
 from tickvault.plans.feed import FRAMES_TABLE, MESSAGE_COLUMNS, PRODUCTS_TABLE, ingest_frames
 from tickvault.schemas import DLQ_TOPIC_PARTITIONS, RAW_TOPIC, RAW_TOPIC_PARTITIONS, TOPIC_RECORD
 from tickvault.session import prepare, run_folder, stored, table_path
 from tickvault.sinks.topic import write_topic_segments
 from tickvault.sources.captured import read_product_lists, stream_frames
 from tickvault.sources.products import resolve_products
-from tickvault.sources.topic import as_text, read_topic, stream_topic
+from tickvault.sources.topic import as_text, path_exists, read_topic, stream_topic
 from tickvault.streaming.current import read_current, start_current
 from tickvault.streaming.incremental import latest_by, read_parts, start_incremental
 from tickvault.streaming.runner import DRAIN_TRIGGER, LIVE_TRIGGER, await_all, starting_with_state_partitions
@@ -112,28 +112,50 @@ def topic_batch_scan(spark: SparkSession, tables_dir: str, topic: str = "trades.
 # -- frame feed --------------------------------------------------------------------------------
 
 
-#: Room for the trades of one frame between its first offset and that of the next frame.
-_OFFSETS_PER_FRAME = 1 << 20
+#: Offsets set aside for each micro-batch in a topic partition: as many as a numbered task can hold rows.
+_OFFSETS_PER_BATCH = 1 << 33
 
 
-def frame_topic_records(messages: DataFrame, sent_at: Column) -> DataFrame:
-    """Outgoing messages of the frame ingest as topic records; ``frame_id`` and the other columns stay.
+def frame_topic_records(messages: DataFrame, sent_at: Column, batch_id: int = 0) -> DataFrame:
+    """Outgoing messages of one micro-batch as topic records; ``frame_id`` and the other columns stay.
 
-    Offsets follow from a message's frame and its place in it.  They rise in arrival order, are the same
-    whenever a frame is read again, and have gaps, as those of a compacted topic do.
+    Offsets count the messages of a topic partition in arrival order, from a start of the micro-batch's
+    own.  They are the same whenever it is run again, and have gaps between micro-batches, as those of a
+    compacted topic do.
     """
     raw = F.col("topic") == RAW_TOPIC
     partitions = F.when(raw, F.lit(RAW_TOPIC_PARTITIONS)).otherwise(F.lit(DLQ_TOPIC_PARTITIONS))
-    place = (F.col("frame_id") * _OFFSETS_PER_FRAME + F.col("trade_index")).cast("bigint")
-    return messages.select(
+    place = [F.col("frame_id"), F.col("trade_index")]
+    records = messages.select(
         F.col("message_key").alias("key"),
         F.col("message_value").alias("value"),
-        key_partition(F.col("message_key"), [place], partitions).alias("partition"),
-        place.alias("offset"),
+        key_partition(F.col("message_key"), place, partitions).alias("partition"),
         sent_at.cast("timestamp").alias("timestamp"),
         F.lit(0).alias("timestampType"),
         *[c for c in MESSAGE_COLUMNS if not c.startswith("message_")],
-    )
+    ).withColumn("_log", F.struct("topic", "partition"))
+    numbered = assign_offsets(messages.sparkSession, records, ["frame_id", "trade_index", "value"], "_log")
+    return numbered.withColumn("offset", F.col("offset") + F.lit(batch_id * _OFFSETS_PER_BATCH)).drop("_log")
+
+
+def _publisher(topics_path: str, clock: Column) -> Callable[[DataFrame, int], None]:
+    """Appends each micro-batch of messages to the file topic, once.
+
+    Only the first micro-batch after a start can have been published before, in whole or in part.
+    Its records keep their offsets, so those that are there already are left out.
+    """
+    started = False
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        nonlocal started
+        records = frame_topic_records(batch, clock, batch_id)
+        if not started and path_exists(batch.sparkSession, topics_path):
+            sent = read_topic(batch.sparkSession, topics_path).where(F.col("offset") >= batch_id * _OFFSETS_PER_BATCH)
+            records = records.join(sent.select("topic", "partition", "offset"), ["topic", "partition", "offset"], "left_anti")
+        records.write.mode("append").parquet(topics_path)
+        started = True
+
+    return publish
 
 
 def run_feed_ingest(
@@ -154,17 +176,12 @@ def run_feed_ingest(
     """
     frames = stream_frames(spark, frames_path)
     messages, undecodable = ingest_frames(frames, products, clock=clock)
-    queries = []
-    for df, name in ((frame_topic_records(messages, clock), "topics"), (undecodable, "undecodable")):
-        writer = (
-            df.writeStream.format("parquet")
-            .option("path", f"{out_root}/{name}")
-            .option("checkpointLocation", f"{checkpoint_root}/{name}")
-            .outputMode("append")
-            .trigger(**dict(trigger or LIVE_TRIGGER))
-        )
-        queries.append(writer.start())
-    return queries
+    published = messages.select(*MESSAGE_COLUMNS).writeStream.foreachBatch(_publisher(f"{out_root}/topics", clock))
+    set_apart = undecodable.writeStream.format("parquet").option("path", f"{out_root}/undecodable").outputMode("append")
+    return [
+        writer.option("checkpointLocation", f"{checkpoint_root}/{name}").trigger(**dict(trigger or LIVE_TRIGGER)).start()
+        for writer, name in ((published, "topics"), (set_apart, "undecodable"))
+    ]
 
 
 def published_messages(spark: SparkSession, topics_path: str) -> DataFrame:

@@ -36,6 +36,12 @@ def read_topic(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
 def stream_glob(spark: SparkSession, path: str) -> str:
     """Path usable by the streaming file source.
 
