@@ -153,6 +153,15 @@ def test_capped_stream_keeps_the_cap_and_the_order_of_offsets(spark, sf001):
     assert sorted(row for _, rows in batches for row in rows) == sorted(map(tuple, captured))
 
 
+def test_capped_stream_lays_out_few_files_under_a_small_cap(spark, sf001):
+    run = run_folder(spark, "segment_files_test")
+    topic = f"{sf001}/raw_messages.parquet"
+    streams.capped_stream(spark, topic, f"{run}/topic", 400)
+    files = spark.read.parquet(f"{run}/topic").inputFiles()
+    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert len(files) <= 2 * spark.read.parquet(topic).count() / 400 + ranges
+
+
 def test_readers_of_the_view_see_rows_landed_during_compaction(spark, sf0001):
     root = run_folder(spark, "compaction_view_test")
     records = read_topic(spark, f"{sf0001}/raw_messages.parquet")
