@@ -18,6 +18,7 @@ The last two steps find every link between different components, so no link is l
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,8 @@ BUCKETS = 8
 COMPARISONS = 1
 #: Bits of the map that tells which documents are not wanted, 2 MB at every size of the corpus.
 MAP_BITS = 1 << 24
+#: Slices of the token range that are searched one after the other, so that the shuffle files of one exist at a time.
+SLICES = 4
 #: A prefix is longer by this share of the set than it must be to share one token.
 _LONGER = 10
 _JOB = "ngram_join"
@@ -200,13 +203,11 @@ def _between_components(
     prefixes = profiles.where("doc_id IS NOT NULL AND n_shingles > 0").select(
         F.col("doc_id").alias("doc"), F.col("n_shingles").alias("size"), "prefix"
     )
-    held = _with_components(prefixes, found).select("component", F.explode("prefix").alias("token")).groupBy("token")
-    held = held.agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    each = prefixes.select("doc", F.explode("prefix").alias("token"))
+    counts = [stored(_shared_with_others(prefixes, found, part), _JOB) for part in range(SLICES)]
     open_docs = (
-        each.join(held.select("token"), "token", "left_semi")
+        reduce(DataFrame.unionByName, counts)
         .groupBy("doc")
-        .agg(F.count("*").alias("shared"))
+        .agg(F.sum("shared").alias("shared"))
         .join(prefixes.select("doc", "size"), "doc")
         .where(F.col("shared") >= shared_tokens(F.col("size"), similar_percent))
     )
@@ -217,6 +218,16 @@ def _between_components(
     return _linked(docs, pairs, words, similar_percent)
 
 
+def _shared_with_others(prefixes: DataFrame, found: DataFrame, part: int) -> DataFrame:
+    """Per document, how many prefix tokens of one slice are held by several components."""
+    in_part = F.filter("prefix", lambda token: F.pmod(token, F.lit(SLICES)) == part)
+    own = prefixes.select("doc", in_part.alias("prefix"))
+    held = _with_components(own, found).select("component", F.explode("prefix").alias("token")).groupBy("token")
+    held = held.agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    shared = own.select("doc", F.explode("prefix").alias("token")).join(held.select("token"), "token", "left_semi")
+    return shared.groupBy("doc").agg(F.count("*").alias("shared"))
+
+
 def _sharing_early_tokens(docs: DataFrame, open_docs: DataFrame, words: int, similar_percent: int) -> DataFrame:
     """Pairs of different components that share an early token, those of a single component first.
 
