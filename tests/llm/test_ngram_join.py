@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from tickvault.llm import ngram_join
 from tickvault.llm.ngram_join import joined_documents, prefix_length
 
 DOCS = "doc_id long, text string, component string, token int"
@@ -72,6 +73,30 @@ def test_one_text_under_a_repeated_id(spark):
     assert {row.component_id for row in found} == {1}
 
 
+def test_token_sets_are_deleted_after_their_step(spark, monkeypatch, tmp_path):
+    """Prefixes are gone before the search of full sets starts, and those sets when it is done."""
+    monkeypatch.setattr("tickvault.session.checkpoint_root", lambda _: str(tmp_path))
+
+    def with_tokens() -> list[str]:
+        folders = [str(folder) for folder in tmp_path.glob("tickvault/ngram_join/*")]
+        assert folders
+        return [one for one in folders if "array" in spark.read.parquet(one).schema.simpleString()]
+
+    left = []
+    for step in ("_sharing_early_tokens", "_similar"):
+
+        def counted(*args, _step=getattr(ngram_join, step)):
+            left.append(len(with_tokens()))
+            return _step(*args)
+
+        monkeypatch.setattr(ngram_join, step, counted)
+    found = joined_documents(spark.createDataFrame(_documents(), DOCS))
+    # Compared in buckets: prefixes and full sets.  Searched: none yet.  Compared again: full sets.
+    assert left == [2, 0, 1]
+    assert with_tokens() == []
+    assert found.count() == len(_documents())
+
+
 def test_empty_table(spark):
     assert joined_documents(spark.createDataFrame([], DOCS)).count() == 0
 

@@ -13,6 +13,8 @@ token near the start of both.  This holds for every order, so a pair must pass u
   tokens in the long ones; then their full sets are compared.
 
 The last two steps find every link between different components, so no link is lost.
+
+Token sets are by far the largest tables here.  Each is deleted after the step that needs it.
 """
 
 from __future__ import annotations
@@ -28,7 +30,7 @@ from pyspark.sql import functions as F
 
 from tickvault.llm.components import connected_components
 from tickvault.llm.shingles import scramble, shingle_hashes
-from tickvault.llm.tables import read_table, stored
+from tickvault.llm.tables import read_table, stored, stored_meanwhile
 
 #: Buckets per document, each by the leading tokens under two orders.
 BUCKETS = 8
@@ -70,7 +72,22 @@ def joined_documents(docs: DataFrame, words: int = 4, similar_percent: int = 85)
     is one shingle.  A row without a doc_id takes no part and has no component.  Rows that repeat a
     doc_id count as one document that has each of their texts.
     """
-    profiles = stored(_profiles(docs, words, similar_percent), _JOB)
+    with stored_meanwhile(_profiles(docs, words, similar_percent), _JOB) as profiles:
+        sizes = stored(profiles.select("doc_id", "n_shingles"), _JOB)
+        links, open_docs = _linked_by_buckets(docs, profiles, words, similar_percent)
+    pairs = stored(_sharing_early_tokens(docs, open_docs, words, similar_percent), _JOB)
+    more = _linked(docs, pairs, words, similar_percent)
+    found = connected_components(links.unionByName(more), _JOB)
+    return (
+        sizes.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+    )
+
+
+def _linked_by_buckets(
+    docs: DataFrame, profiles: DataFrame, words: int, similar_percent: int
+) -> tuple[DataFrame, DataFrame]:
+    """The links between copies and within buckets, and the documents that may have more."""
     ids = profiles.where("doc_id IS NOT NULL AND n_shingles > 0").select("doc_id", "set_id").distinct()
     sets = stored(ids.groupBy("set_id").agg(F.min("doc_id").alias("doc")), _JOB)
     copies = ids.join(sets, "set_id").where("doc_id <> doc").select(F.col("doc_id").alias("a"), F.col("doc").alias("b"))
@@ -87,14 +104,7 @@ def joined_documents(docs: DataFrame, words: int = 4, similar_percent: int = 85)
             break
         links = links.unionByName(_linked(docs, pairs, words, similar_percent))
         found = connected_components(links, _JOB)
-
-    more = _between_components(docs, profiles, sets, found, words, similar_percent)
-    found = connected_components(links.unionByName(more), _JOB)
-    return (
-        profiles.select("doc_id", "n_shingles")
-        .join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
-    )
+    return links, _open_documents(profiles, sets, found, similar_percent)
 
 
 def _profiles(docs: DataFrame, words: int, similar_percent: int) -> DataFrame:
@@ -180,7 +190,13 @@ def _full_sets(docs: DataFrame, named: DataFrame, words: int) -> DataFrame:
 
 def _linked(docs: DataFrame, pairs: DataFrame, words: int, similar_percent: int) -> DataFrame:
     """The pairs that share enough tokens in their long prefixes and, if so, in their full sets."""
-    full = stored(_full_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc")), words), _JOB)
+    named = pairs.select(F.explode(F.array("a", "b")).alias("doc"))
+    with stored_meanwhile(_full_sets(docs, named, words), _JOB) as full:
+        return stored(_similar(pairs, full, similar_percent), _JOB)
+
+
+def _similar(pairs: DataFrame, full: DataFrame, similar_percent: int) -> DataFrame:
+    """The similar ones of ``pairs``, by the sets in ``full``."""
     both = pairs
     for side in ("a", "b"):
         left_out = F.expr(f"cast(ceil(size * {similar_percent} / 100) - 1 - floor(size / {_LONGER}) AS int)")
@@ -193,13 +209,11 @@ def _linked(docs: DataFrame, pairs: DataFrame, words: int, similar_percent: int)
     passed = F.size(F.array_intersect(*prefixes)) >= in_all - F.greatest("a_out", "b_out")
     shared = F.size(F.array_intersect("a_tokens", "b_tokens"))
     similar = shared * 100 >= (a_size + b_size - shared) * similar_percent
-    return stored(both.where(passed & similar).select("a", "b").distinct(), _JOB)
+    return both.where(passed & similar).select("a", "b").distinct()
 
 
-def _between_components(
-    docs: DataFrame, profiles: DataFrame, sets: DataFrame, found: DataFrame, words: int, similar_percent: int
-) -> DataFrame:
-    """All links between documents of different components."""
+def _open_documents(profiles: DataFrame, sets: DataFrame, found: DataFrame, similar_percent: int) -> DataFrame:
+    """``doc`` and ``component`` of all documents that may be similar to some of other components."""
     prefixes = profiles.where("doc_id IS NOT NULL AND n_shingles > 0").select(
         F.col("doc_id").alias("doc"), F.col("n_shingles").alias("size"), "prefix"
     )
@@ -213,9 +227,7 @@ def _between_components(
     )
     # One document of each different set is enough.
     open_docs = open_docs.select("doc").distinct().join(sets, "doc", "left_semi")
-    open_docs = stored(_with_components(open_docs, found), _JOB)
-    pairs = stored(_sharing_early_tokens(docs, open_docs, words, similar_percent), _JOB)
-    return _linked(docs, pairs, words, similar_percent)
+    return stored(_with_components(open_docs, found), _JOB)
 
 
 def _shared_with_others(prefixes: DataFrame, found: DataFrame, part: int) -> DataFrame:
@@ -235,14 +247,27 @@ def _sharing_early_tokens(docs: DataFrame, open_docs: DataFrame, words: int, sim
     several components hold brings no pairs together unless their documents have next to nothing else.
     """
 
-    sets = stored(_full_sets(docs, open_docs, words).join(open_docs, "doc"), _JOB)
+    with stored_meanwhile(_full_sets(docs, open_docs, words).join(open_docs, "doc"), _JOB) as sets:
+        starts = stored(_early_tokens(sets, similar_percent), _JOB)
+    met = starts.alias("a").join(
+        starts.alias("b"),
+        F.expr(
+            "a.token = b.token AND a.doc < b.doc AND a.component <> b.component AND "
+            f"least(a.left, b.left) * {100 + similar_percent} >= (a.size + b.size) * {similar_percent}"
+        ),
+    )
+    return met.select(F.col("a.doc").alias("a"), F.col("b.doc").alias("b")).distinct()
+
+
+def _early_tokens(sets: DataFrame, similar_percent: int) -> DataFrame:
+    """The first tokens of each set that several components hold, and how many are ``left`` from each on."""
     held = sets.select("component", F.explode("tokens").alias("token")).groupBy("token")
     held = held.agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("holders"))
     crossing = sets.select("doc", "component", "size", F.explode("tokens").alias("token")).join(
         held.where("low < high").select("token", "holders"), "token"
     )
     least = f"cast(ceil(size * {similar_percent} / 100) AS int)"
-    starts = (
+    return (
         crossing.groupBy("doc", "component", "size")
         .agg(F.sort_array(F.collect_set(F.struct("holders", "token"))).alias("ordered"))
         .withColumn("crossing", F.size("ordered"))
@@ -250,15 +275,6 @@ def _sharing_early_tokens(docs: DataFrame, open_docs: DataFrame, words: int, sim
         .select("doc", "component", "size", "crossing", F.posexplode(F.expr(f"slice(ordered, 1, crossing - {least} + 1)")))
         .select("doc", "component", "size", "col.token", (F.col("crossing") - F.col("pos")).alias("left"))
     )
-    starts = stored(starts, _JOB)
-    met = starts.alias("a").join(
-        starts.alias("b"),
-        F.expr(
-            "a.token = b.token AND a.doc < b.doc AND a.component <> b.component AND "
-            f"least(a.left, b.left) * {100 + similar_percent} >= (a.size + b.size) * {similar_percent}"
-        ),
-    )
-    return met.select(F.col("a.doc").alias("a"), F.col("b.doc").alias("b")).distinct()
 
 
 def document_links(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickvault.session import stored, table_path
+from tickvault.session import stored, stored_meanwhile, table_path
 
-__all__ = ["read_table", "stored"]
+__all__ = ["read_table", "stored", "stored_meanwhile"]
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
