@@ -14,7 +14,6 @@ import os
 import struct
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 from heapq import heappop, heappush
 
 import pyarrow as pa
@@ -23,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickvault.llm.tables import read_table
+from tickvault.llm.workers import held, in_small_batches
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _REMEMBERED_PIECES = 250_000
@@ -136,14 +136,15 @@ class ByteBpe:
         return b"".join(map(self._tokens.__getitem__, array("I", ids)))
 
 
-@lru_cache(maxsize=1)
 def _codec(listing: bytes) -> ByteBpe:
-    return ByteBpe(listing)
+    return held(listing, lambda: ByteBpe(listing))
 
 
 def _listing(rank_file: str):
+    spark = SparkSession.active()
+    in_small_batches(spark)
     with open(rank_file, "rb") as file:
-        return SparkSession.active().sparkContext.broadcast(file.read())
+        return spark.sparkContext.broadcast(file.read())
 
 
 def encoded(text: Column, rank_file: str) -> Column:

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from tickvault.llm.components import connected_components
 from tickvault.llm.shingles import scramble, shingle_hashes
 from tickvault.llm.tables import read_table, stored
+from tickvault.llm.workers import in_small_batches, release
 
 BANDS = 48
 ROWS = 6
@@ -76,6 +77,7 @@ def near_duplicates(
     doc_id takes no part: its component is null and it is kept.  Rows that repeat a doc_id count
     as one document that has each of their texts.
     """
+    in_small_batches(docs.sparkSession)
     sketches = stored(_sketches(docs, words, bands, rows), _JOB)
     sets = sketches.where("doc_id IS NOT NULL AND n_shingles > 0").groupBy("set_id").agg(
         F.min("doc_id").alias("doc"), F.first("bands").alias("bands")
@@ -115,6 +117,7 @@ def near_duplicates(
 
 def _sketches(docs: DataFrame, words: int, bands: int, rows: int) -> DataFrame:
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
         for batch in batches:
             sizes, ids = np.zeros(len(batch), np.int64), []
             coordinates = np.zeros((len(batch), bands * rows), np.uint64)
@@ -194,6 +197,7 @@ def _full_sets(docs: DataFrame, named: DataFrame, words: int) -> DataFrame:
     named = stored(named.distinct(), _JOB)
 
     def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
         for batch in batches:
             sets = [shingle_hashes(text.as_py(), words).view(np.int64) for text in batch.column("text")]
             yield pa.RecordBatch.from_arrays(

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tickvault.llm.labelled import held_out, labelled_sample, training_labels
 from tickvault.llm.shingles import word_hashes
 from tickvault.llm.tables import read_table
+from tickvault.llm.workers import in_small_batches, release
 
 WORD_BITS = 14
 FACTORS = 4
@@ -101,6 +102,7 @@ def fitted(docs: DataFrame, labels: DataFrame, label: str = "quality", limit: in
                 names=["label", "index", "value"],
             )
 
+    in_small_batches(docs.sparkSession)
     docs = docs.select("doc_id", F.col("text").cast("binary"), F.col("n_chars").cast("double"))
     sample, odds = labelled_sample(docs, labels, label, limit)
     found = sample.mapInArrow(featured, "label int, index array<int>, value array<float>").toArrow()
@@ -115,10 +117,13 @@ def fitted(docs: DataFrame, labels: DataFrame, label: str = "quality", limit: in
 
 def quality_score(text: Column, n_chars: Column, model: FactorisationMachine) -> Column:
     """The model's probability of label 1 for each text, null and empty ones included."""
-    shared = SparkSession.active().sparkContext.broadcast(model)
+    spark = SparkSession.active()
+    in_small_batches(spark)
+    shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")
     def scored(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        release()
         own = shared.value
         for texts, lengths in batches:
             logits = [own.logit(*features(t.as_py(), n.as_py())) for t, n in zip(texts, lengths)]
